@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from crease import schemas
 from crease.functions.keys import match_key, season_key, state_code, venue_key
 from crease.functions.rates import economy_rate, player_role, strike_rate
-from crease.operators.joins import DEFAULT_BROADCAST_ROWS
+from crease.operators.joins import DEFAULT_BROADCAST_ROWS, materialized_lookup
 from crease.operators.keys import dense_ids, key_map, sequence_within
 from crease.operators.mapping import (
     apply_mapping,
@@ -361,10 +361,7 @@ class Warehouse:
     def _lookup(self, df: DataFrame, label: str) -> DataFrame:
         if not self.materialize_lookups:
             return df
-        path = new_run_folder(self.spark, label)
-        df.write.parquet(path)
-        stored = self.spark.read.parquet(path)
-        return F.broadcast(stored) if stored.count() <= self.broadcast_rows else stored
+        return materialized_lookup(df, new_run_folder(self.spark, label), self.broadcast_rows)
 
     # typed inputs --------------------------------------------------------
     @cached_property
@@ -563,3 +560,48 @@ SELECT printf('UN%02d', row_number() OVER (ORDER BY venue ASC NULLS FIRST, city
        venue, city, 'Unknown' AS state, 'India' AS country
 FROM (SELECT DISTINCT venue, city FROM matches_raw)
 """
+
+
+# --------------------------------------------------------------------------
+# Runners over raw Parquet inputs under ``root``
+# --------------------------------------------------------------------------
+
+
+def run_typed_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return typed_deliveries(read_parquet_table(spark, root, "deliveries_raw"))
+
+
+def run_typed_matches(spark: SparkSession, root: str) -> DataFrame:
+    return typed_matches(read_parquet_table(spark, root, "matches_raw"))
+
+
+def run_typed_standings(spark: SparkSession, root: str) -> DataFrame:
+    return typed_standings(read_parquet_table(spark, root, "standings_raw"))
+
+
+def run_dim_venues(spark: SparkSession, root: str) -> DataFrame:
+    return build_venues(read_parquet_table(spark, root, "stadiums_raw"))
+
+
+def run_dim_venues_fallback(spark: SparkSession, root: str) -> DataFrame:
+    return build_venues_from_matches(read_parquet_table(spark, root, "matches_raw"))
+
+
+def run_dim_points_table(spark: SparkSession, root: str) -> DataFrame:
+    return build_points(read_parquet_table(spark, root, "standings_raw"))
+
+
+def run_dim_matches(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse.from_parquet(spark, root).matches
+
+
+def run_clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse.from_parquet(spark, root).deliveries
+
+
+def run_dim_players(spark: SparkSession, root: str) -> DataFrame:
+    return build_players(read_parquet_table(spark, root, "deliveries_raw"))
+
+
+def run_fact_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse.from_parquet(spark, root).player_stats
