@@ -47,15 +47,18 @@ def _convert(df: DataFrame, source: str, target_type: str) -> Column:
     return column.try_cast(target_type)
 
 
-def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, Sequence[str]]]) -> DataFrame:
+def apply_mapping(
+    df: DataFrame, mapping: Sequence[tuple[str, str, Sequence[str]]], keep: Sequence[str] = ()
+) -> DataFrame:
     """Select, rename and narrow columns by a declared mapping.
 
     Each entry is ``(target, type, source_names)``. Sources are found by name
     ignoring case, so file and mapping order may differ. Values that do not
     fit the target type become NULL instead of failing the read (``try_cast``),
     and text is kept exactly. A source column that is absent yields NULLs.
+    Columns named in ``keep`` are passed through first, unchanged.
     """
-    columns = []
+    columns = [F.col(name) for name in keep]
     for target, target_type, sources in mapping:
         source = resolve_column(df, sources)
         if source is None:

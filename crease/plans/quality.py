@@ -504,3 +504,5 @@ BLANK_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
     for table, columns in RAW_TEXT_COLUMNS.items()
     for column in columns
 )
+
+WAREHOUSE_ROW_COUNTS_SQL = TABLE_ROW_COUNTS_SQL + "UNION ALL SELECT 'player_stats', count(*) FROM player_stats\n"

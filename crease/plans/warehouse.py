@@ -95,9 +95,9 @@ class RawTables:
 # --------------------------------------------------------------------------
 
 
-def typed_deliveries(raw: DataFrame) -> DataFrame:
+def typed_deliveries(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The nineteen mapped delivery columns, matched by name, integers narrowed to int."""
-    return apply_mapping(raw, schemas.DELIVERIES_MAPPING)
+    return apply_mapping(raw, schemas.DELIVERIES_MAPPING, keep)
 
 
 def typed_matches(raw: DataFrame) -> DataFrame:
@@ -216,15 +216,16 @@ def match_lookup(matches_dim: DataFrame) -> DataFrame:
     return key_map(matches_dim.select("match_number", "match_id"), "match_number", "match_id")
 
 
-def build_deliveries(deliveries: DataFrame, match_ids: DataFrame) -> DataFrame:
+def build_deliveries(deliveries: DataFrame, match_ids: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The deliveries table: one row per raw delivery, repeats kept.
 
     Missing extras of each kind become 0.0, blank dismissals 'N/A', and the
     raw match number is replaced by the composite key: 'Unknown-<n>' when no
     header carries the number, NULL when the number is NULL. ``match_ids``
-    has one row per number, so the join never adds rows.
+    has one row per number, so the join never adds rows. Columns named in
+    ``keep`` are carried through first.
     """
-    typed = typed_deliveries(deliveries)
+    typed = typed_deliveries(deliveries, keep)
     typed = fill_nulls(typed, {"wides": 0.0, "legbyes": 0.0, "byes": 0.0, "noballs": 0.0})
     typed = blank_to_sentinel(typed, ["wicket_type", "player_dismissed"])
     lookup = match_ids.select(F.col("match_number").alias("_number"), F.col("match_id").alias("_key"))
@@ -233,12 +234,16 @@ def build_deliveries(deliveries: DataFrame, match_ids: DataFrame) -> DataFrame:
         "match_id",
         F.coalesce(F.col("_key"), F.concat(F.lit("Unknown-"), F.col("match_id").cast("string"))),
     )
-    return rekeyed.select(*schemas.DELIVERIES_COLUMNS)
+    return rekeyed.select(*keep, *schemas.DELIVERIES_COLUMNS)
 
 
-def player_appearances(deliveries: DataFrame) -> DataFrame:
-    """(player_name, team, side) for striker, non-striker and bowler of every row, in one scan."""
+def player_appearances(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(player_name, team, side) for striker, non-striker and bowler of every row, in one scan.
+
+    ``keep`` names columns carried along unchanged (a batch number, for instance).
+    """
     return deliveries.select(
+        *keep,
         F.inline(
             F.array(
                 F.struct(F.col("striker").alias("player_name"), F.col("batting_team").alias("team"), F.lit("striker").alias("side")),
@@ -269,10 +274,13 @@ def build_players(deliveries: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def batting_stats(deliveries: DataFrame) -> DataFrame:
-    """Per (match_id, striker): runs, balls (every row with a match key), fours and sixes."""
+def batting_stats(deliveries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (match_id, striker): runs, balls (every row with a match key), fours and sixes.
+
+    ``by`` adds leading grouping columns (a batch number, for instance).
+    """
     runs = F.col("runs_off_bat")
-    return deliveries.groupBy("match_id", F.col("striker").alias("player_name")).agg(
+    return deliveries.groupBy(*by, "match_id", F.col("striker").alias("player_name")).agg(
         F.sum(runs).cast("bigint").alias("runs_scored"),
         F.count("match_id").alias("balls_faced"),
         F.count_if(runs == 4).alias("fours"),
@@ -280,9 +288,11 @@ def batting_stats(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def bowling_stats(deliveries: DataFrame, wicket_types=BOWLER_WICKET_TYPES) -> DataFrame:
+def bowling_stats(
+    deliveries: DataFrame, wicket_types=BOWLER_WICKET_TYPES, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per (match_id, bowler): balls, extras, runs off the bat conceded, bowler's wickets."""
-    return deliveries.groupBy("match_id", F.col("bowler").alias("player_name")).agg(
+    return deliveries.groupBy(*by, "match_id", F.col("bowler").alias("player_name")).agg(
         F.count("match_id").alias("balls_bowled"),
         F.sum("extras").cast("bigint").alias("extras"),
         F.sum("runs_off_bat").cast("bigint").alias("runs_given"),
@@ -605,3 +615,10 @@ def run_dim_players(spark: SparkSession, root: str) -> DataFrame:
 
 def run_fact_player_stats(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse.from_parquet(spark, root).player_stats
+
+# The warehouse over the raw deliveries with identical resends removed.
+DEDUPED_WAREHOUSE_TABLES_SQL = WAREHOUSE_TABLES_SQL.replace(
+    "FROM deliveries_raw", "FROM (SELECT DISTINCT * FROM deliveries_raw)"
+)
+DEDUPED_DELIVERIES_SQL = DEDUPED_WAREHOUSE_TABLES_SQL + "SELECT * FROM deliveries"
+DEDUPED_PLAYER_STATS_SQL = DEDUPED_WAREHOUSE_TABLES_SQL + "SELECT * FROM player_stats"
