@@ -51,7 +51,7 @@ def read_json_array(spark: SparkSession, path: str, schema: str = STADIUM_JSON_S
     as a stadium list) so the array order survives; ``pos`` carries it onward.
     Malformed text or ``[]`` gives zero rows.
     """
-    text = spark.read.option("wholetext", "true").option("recursiveFileLookup", "false").text(path)
+    text = spark.read.option("recursiveFileLookup", "false").text(path, wholetext=True)
     parsed = text.select(F.from_json("value", schema).alias("records"))
     return parsed.select(F.posexplode("records").alias("pos", "record")).select(
         F.col("pos").cast("bigint").alias("pos"), "record.*"
