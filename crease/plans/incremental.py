@@ -34,17 +34,16 @@ from crease.plans.warehouse import (
     DEFAULT_SEASON,
     RawTables,
     Warehouse,
-    batting_stats,
-    bowling_stats,
     build_deliveries,
+    figures_by_side,
     player_appearances,
 )
 from crease.sources.raw import read_parquet_table
 from crease.sources.scratch import new_run_folder
 
-_BATTING = ["runs_scored", "balls_faced", "fours", "sixes"]
-_BOWLING = ["balls_bowled", "extras", "runs_given", "wickets"]
-_MEASURES = _BATTING + _BOWLING
+
+
+_MEASURES = ["runs_scored", "balls_faced", "fours", "sixes", "balls_bowled", "extras", "runs_given", "wickets"]
 
 
 def utc_day(timestamp: str = "recorded_at"):
@@ -53,23 +52,12 @@ def utc_day(timestamp: str = "recorded_at"):
 
 
 def partial_figures(clean_deliveries: DataFrame) -> DataFrame:
-    """Batting and bowling figures per (seq, match_id, player_name), stacked, with side flags."""
-    batting = _tag(batting_stats(clean_deliveries, by=("seq",)), "bat")
-    bowling = _tag(bowling_stats(clean_deliveries, by=("seq",)), "bowl")
-    return batting.unionByName(bowling)
-
-
-def _tag(figures: DataFrame, side: str) -> DataFrame:
-    missing = _BOWLING if side == "bat" else _BATTING
-    paired = F.col("match_id").isNotNull() & F.col("player_name").isNotNull()
-    return figures.withColumns(
-        {
-            **{c: F.lit(0).cast("bigint") for c in missing},
-            "batted": F.lit(side == "bat"),
-            "bowled": F.lit(side == "bowl"),
-            "side": F.when(paired, F.lit("both")).otherwise(F.lit(side)),
-        }
-    ).select("seq", "match_id", "player_name", "side", *_MEASURES, "batted", "bowled")
+    """Batting and bowling figures per (seq, match_id, player_name, side) of one or more batches."""
+    return figures_by_side(clean_deliveries, by=("seq",)).select(
+        "seq", "match_id", "player_name", "side",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _MEASURES],
+        "batted", "bowled",
+    )
 
 
 class MatchStatsStore:

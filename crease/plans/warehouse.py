@@ -303,21 +303,61 @@ def bowling_stats(
 _MEASURES = ["runs_scored", "balls_faced", "fours", "sixes", "balls_bowled", "extras", "runs_given", "wickets"]
 
 
-def player_match_figures(deliveries: DataFrame) -> DataFrame:
-    """Batting and bowling figures merged per (match_id, player_name), with the role.
-
-    Both aggregates are hash-partitioned on the join keys, so the full outer
-    join reuses their shuffles. NULL keys never pair the two sides.
+def figures_by_side(deliveries: DataFrame, by: tuple[str, ...] = (), wicket_types=BOWLER_WICKET_TYPES) -> DataFrame:
+    """Batting and bowling figures per (match_id, player_name) in one pass over deliveries.
+
+    Every delivery is stacked as a batting entry (its striker) and a bowling
+    entry (its bowler), and a single aggregation sums both kinds of figures:
+    one scan, one shuffle of map-side partial aggregates, and no join. An
+    entry pairs with the other side only when its match key and name are both
+    known; otherwise ``side`` keeps batting and bowling apart, exactly as a
+    full outer join on the two keys would. ``by`` adds leading grouping
+    columns (a batch number, for instance). Measures of the missing side are
+    NULL; ``batted`` and ``bowled`` say which sides occurred.
     """
-    batting = batting_stats(deliveries).withColumn("_batted", F.lit(True))
-    bowling = bowling_stats(deliveries).withColumn("_bowled", F.lit(True))
-    merged = batting.join(bowling, ["match_id", "player_name"], "full_outer")
-    merged = merged.withColumn(
-        "role",
-        player_role(F.coalesce(F.col("_batted"), F.lit(False)), F.coalesce(F.col("_bowled"), F.lit(False))),
+    entries = deliveries.select(
+        *by,
+        "match_id",
+        "runs_off_bat",
+        "extras",
+        "wicket_type",
+        F.inline(
+            F.array(
+                F.struct(F.col("striker").alias("player_name"), F.lit(True).alias("_bat")),
+                F.struct(F.col("bowler").alias("player_name"), F.lit(False).alias("_bat")),
+            )
+        ),
+    )
+    bat, bowl = F.col("_bat"), ~F.col("_bat")
+    keyed = F.col("match_id").isNotNull()
+    runs = F.col("runs_off_bat")
+    side = (
+        F.when(keyed & F.col("player_name").isNotNull(), F.lit("both"))
+        .when(bat, F.lit("bat"))
+        .otherwise(F.lit("bowl"))
+    )
+    return entries.groupBy(*by, "match_id", "player_name", side.alias("side")).agg(
+        F.sum(F.when(bat, runs)).cast("bigint").alias("runs_scored"),
+        F.count_if(bat & keyed).alias("balls_faced"),
+        F.count_if(bat & (runs == 4)).alias("fours"),
+        F.count_if(bat & (runs == 6)).alias("sixes"),
+        F.count_if(bowl & keyed).alias("balls_bowled"),
+        F.sum(F.when(bowl, F.col("extras"))).cast("bigint").alias("extras"),
+        F.sum(F.when(bowl, runs)).cast("bigint").alias("runs_given"),
+        F.count_if(bowl & F.col("wicket_type").isin(*wicket_types)).alias("wickets"),
+        F.max(bat).alias("batted"),
+        F.max(bowl).alias("bowled"),
+    )
+
+
+def player_match_figures(deliveries: DataFrame) -> DataFrame:
+    """Batting and bowling figures merged per (match_id, player_name), with the role."""
+    return figures_by_side(deliveries).select(
+        "match_id",
+        "player_name",
+        player_role(F.col("batted"), F.col("bowled")).alias("role"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _MEASURES],
     )
-    merged = zero_fill(merged, _MEASURES)
-    return merged.select("match_id", "player_name", "role", *_MEASURES)
 
 
 def build_player_stats(deliveries: DataFrame, players: DataFrame) -> DataFrame:
