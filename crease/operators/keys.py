@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.sources.scratch import new_run_folder
+
 
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
 def dense_ids(
-    df: DataFrame, order: Sequence[str | Column], id_column: str, buckets: int | None = None
+    df: DataFrame,
+    order: Sequence[str | Column],
+    id_column: str,
+    buckets: int | None = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order`` (binary string order).
 
@@ -24,11 +30,18 @@ def dense_ids(
     the running total of the sizes of the buckets before it; that table has at
     most ``buckets`` rows, so broadcasting it is bounded by construction.
     The order columns must identify a row (ties would get arbitrary ids).
+
+    The bucketed rows are stored once (under ``work``, by default a new
+    folder under the checkpoint root) and read back for both uses: range
+    boundaries come from sampling, so two separate computations could
+    disagree about which bucket a row is in.
     """
     spark = df.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = _order_columns(order)
-    ranged = df.repartitionByRange(n, *ordered).withColumn("_bucket", F.spark_partition_id())
+    path = work or new_run_folder(spark, "dense-ids")
+    df.repartitionByRange(n, *ordered).withColumn("_bucket", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions.rates import strike_rate
+from crease.operators.windows import trailing_mean
 from crease.plans.warehouse import BOWLER_WICKET_TYPES, WAREHOUSE_TABLES_SQL, Warehouse
 
 TOP_K = 10
@@ -129,18 +130,14 @@ def match_dates(matches: DataFrame) -> DataFrame:
 
 
 def player_rolling_form(w: Warehouse, window_matches: int = 5) -> DataFrame:
-    """Each batter's runs per dated match and the mean of that and the previous four."""
+    """Each batter's runs per dated match and the mean of that and the previous four.
+
+    The trailing mean never puts all of one player's matches in one task, so
+    a player with an outsized share of the rows does not stall the job.
+    """
     batted = w.player_stats.filter(F.col("player_id").isNotNull() & (F.col("balls_faced") > 0))
-    dated = batted.join(match_dates(w.matches), "match_id")
-    recent = (
-        Window.partitionBy("player_id")
-        .orderBy("match_date", "match_id")
-        .rowsBetween(-(window_matches - 1), Window.currentRow)
-    )
-    return dated.select(
-        "player_id", "match_id", "match_date", "runs_scored",
-        F.avg("runs_scored").over(recent).alias("form_runs"),
-    )
+    dated = batted.join(match_dates(w.matches), "match_id").select("player_id", "match_id", "match_date", "runs_scored")
+    return trailing_mean(dated, "player_id", ["match_date", "match_id"], "runs_scored", window_matches, "form_runs")
 
 
 def milestone_innings(w: Warehouse) -> DataFrame:

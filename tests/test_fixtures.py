@@ -206,3 +206,19 @@ def test_zero_byte_required_file_is_missing(spark, scratch_dir):
             f.write("" if name == "matches.csv" else "x\n")
     listing = jobs.landing_listing(spark, os.path.join(scratch_dir, "landing"))
     assert [(r["prefix"], r["file_name"]) for r in jobs.missing_inputs(listing).collect()] == [("batch-1/", "matches.csv")]
+
+
+def test_trailing_mean_equals_the_window_under_skew(spark):
+    from pyspark.sql import Window
+
+    from crease.operators.windows import trailing_mean
+
+    # one made-up key holds most rows; several parts split it
+    rows = [("hot", i, i % 17) for i in range(400)] + [(f"k{i % 7}", i, i % 5) for i in range(60)] + [(None, 1, 3), (None, 2, 4)]
+    df = spark.createDataFrame(rows, "k string, t int, v long")
+    expected = df.withColumn(
+        "m", F.avg("v").over(Window.partitionBy("k").orderBy("t").rowsBetween(-4, 0))
+    )
+    for parts in (1, 5, 13):
+        got = trailing_mean(df, "k", ["t"], "v", 5, "m", parts=parts)
+        assert spark_rows(got) == spark_rows(expected)

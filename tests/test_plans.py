@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from crease.plans import batting, quality, teams
+from crease.plans import batting, lookups, quality, teams
 from crease.plans import warehouse as wh
 from crease.plans.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def test_lookups_joined_to_deliveries_are_broadcast(w):
 
 
 def test_scans_read_only_needed_columns(w):
-    plan = plan_text(wh.build_players(w.raw.deliveries))
+    plan = plan_text(lookups.player_appearances(w.raw.deliveries))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert sorted(field.split(":")[0] for field in schema.split(",")) == [
         "batting_team", "bowler", "bowling_team", "non_striker", "striker"
@@ -61,7 +61,6 @@ def test_filters_reach_the_scan(spark, small_root):
 
 def test_player_ids_avoid_a_single_partition_over_the_names(w):
     plan = plan_text(w.players)
-    assert "rangepartitioning" in plan
     # the only single-partition step numbers the bucket sizes, one row per bucket
     for match in re.finditer(r"Exchange \(\d+\)\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", plan):
         assert "player_name" not in match.group(1)
