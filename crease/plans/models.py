@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators.joins import bounded_broadcast
 from crease.plans.warehouse import BOWLER_WICKET_TYPES, Warehouse
 from crease.sources.raw import read_parquet_table
 from crease.sources.scratch import new_run_folder
@@ -133,9 +134,10 @@ def winner_examples(matches_raw: DataFrame, standings_raw: DataFrame) -> DataFra
     decided = matches_raw.filter(
         F.col("match_number").isNotNull() & ((F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2")))
     )
+    ranks = bounded_broadcast(ranks)
     r1 = ranks.select(F.col("team").alias("team1"), F.col("rank").alias("rank1"))
     r2 = ranks.select(F.col("team").alias("team2"), F.col("rank").alias("rank2"))
-    joined = decided.join(F.broadcast(r1), "team1", "left").join(F.broadcast(r2), "team2", "left")
+    joined = decided.join(r1, "team1", "left").join(r2, "team2", "left")
     middle = F.lit(20.0)
     return joined.select(
         F.col("match_number").cast("bigint").alias("match_number"),
