@@ -32,7 +32,9 @@ from crease.operators.keys import dense_ids, key_map, sequence_within
 from crease.operators.mapping import (
     apply_mapping,
     blank_to_sentinel,
+    drop_null_keys,
     fill_nulls,
+    with_constants,
     with_defaults,
     zero_fill,
 )
@@ -175,12 +177,8 @@ def venue_lookup(venues_with_pos: DataFrame) -> DataFrame:
 def build_points(standings: DataFrame, season: str = DEFAULT_SEASON) -> DataFrame:
     """The points_table dimension: zeroed missing counts, the season and a season_id."""
     typed = fill_nulls(typed_standings(standings), {"tie": 0, "no_results": 0, "net_run_rate": 0.0})
-    return typed.withColumns(
-        {
-            "season": F.lit(season),
-            "season_id": season_key(F.lit(season), F.col("ranking")),
-        }
-    ).select(*schemas.POINTS_COLUMNS)
+    seasoned = with_constants(typed, {"season": season})
+    return seasoned.withColumn("season_id", season_key(F.col("season"), F.col("ranking"))).select(*schemas.POINTS_COLUMNS)
 
 
 def build_matches(
@@ -261,8 +259,7 @@ def build_players(deliveries: DataFrame) -> DataFrame:
     the smallest team by code point. Ids run 1..N in binary name order.
     """
     names = (
-        player_appearances(deliveries)
-        .filter(F.col("player_name").isNotNull())
+        drop_null_keys(player_appearances(deliveries), ["player_name"])
         .groupBy("player_name")
         .agg(F.min("team").alias("team"))
     )
@@ -352,11 +349,12 @@ def figures_by_side(deliveries: DataFrame, by: tuple[str, ...] = (), wicket_type
 
 def player_match_figures(deliveries: DataFrame) -> DataFrame:
     """Batting and bowling figures merged per (match_id, player_name), with the role."""
-    return figures_by_side(deliveries).select(
+    figures = zero_fill(figures_by_side(deliveries), _MEASURES)
+    return figures.select(
         "match_id",
         "player_name",
         player_role(F.col("batted"), F.col("bowled")).alias("role"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _MEASURES],
+        *[F.col(c).cast("bigint").alias(c) for c in _MEASURES],
     )
 
 

@@ -222,3 +222,15 @@ def test_trailing_mean_equals_the_window_under_skew(spark):
     for parts in (1, 5, 13):
         got = trailing_mean(df, "k", ["t"], "v", 5, "m", parts=parts)
         assert spark_rows(got) == spark_rows(expected)
+
+
+def test_catalog_tables_are_read_by_name(spark, small_root):
+    from crease.sources.raw import read_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS landing")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS landing.matches_raw USING parquet LOCATION '{os.path.join(small_root, 'matches_raw.parquet')}'"
+    )
+    typed = wh.typed_matches(read_table(spark, "landing", "matches_raw"))
+    assert typed.columns == [t for t, _, _ in schemas.MATCHES_MAPPING]
+    assert typed.count() == spark.read.parquet(os.path.join(small_root, "matches_raw.parquet")).count()
