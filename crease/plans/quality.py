@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from crease.functions.keys import state_code
-from crease.operators.joins import materialized_lookup
+from crease.operators.joins import DEFAULT_BROADCAST_ROWS, materialized_lookup
 from crease.operators.rows import distinct_rows, repeated_rows
 from crease.plans import warehouse as wh
 from crease.plans.warehouse import WAREHOUSE_TABLES_SQL, RawTables, Warehouse
@@ -246,7 +246,10 @@ def quarantine_bad_deliveries(deliveries_raw: DataFrame, matches_raw: DataFrame,
         .distinct()
     )
     if lookup_path is not None:
-        known = materialized_lookup(known, lookup_path)
+        if matches_raw.count() <= DEFAULT_BROADCAST_ROWS:
+            known = F.broadcast(known)
+        else:
+            known = materialized_lookup(known, lookup_path)
     flagged = deliveries_raw.join(known, deliveries_raw["match_id"] == known["_known"], "left")
     reason = (
         F.when(F.col("match_id").isNull(), "null_match")

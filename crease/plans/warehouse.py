@@ -454,7 +454,16 @@ class Warehouse:
 
     @cached_property
     def match_ids(self) -> DataFrame:
-        return self._lookup(match_lookup(self.matches), "match-ids")
+        """match_number -> match_id, broadcast when proven small.
+
+        The lookup has at most one row per match-header row, so a small header
+        table (counted from file metadata for Parquet) proves it small without
+        storing it first.
+        """
+        lookup = match_lookup(self.matches)
+        if self.materialize_lookups and self.raw.matches.count() <= self.broadcast_rows:
+            return F.broadcast(lookup)
+        return self._lookup(lookup, "match-ids")
 
     @cached_property
     def deliveries(self) -> DataFrame:
