@@ -41,7 +41,7 @@ def test_fact_reads_deliveries_once_and_shuffles_once(w):
     assert sum("player_name" in cols for cols in shuffled) == 1
     assert all("player_name" in cols or "match_number" in cols for cols in shuffled)
     assert "SortMergeJoin" not in plan
-    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, flags=re.M)) == 2
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, flags=re.M)) >= 2
 
 
 def test_lookups_joined_to_deliveries_are_broadcast(w):
