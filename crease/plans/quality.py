@@ -336,11 +336,23 @@ def run_unranked_team1_matches(spark: SparkSession, root: str) -> DataFrame:
     return unranked_team1_matches(read_parquet_table(spark, root, "matches_raw"), read_parquet_table(spark, root, "standings_raw"))
 
 
+def write_quarantine(deliveries_raw: DataFrame, matches_raw: DataFrame, path: str, lookup_path: str | None = None) -> DataFrame:
+    """Write the quarantined raw rows to their own Parquet table at ``path`` and return it.
+
+    They are kept apart from the cleaned deliveries, with every raw column
+    unchanged plus the reason, so they can be repaired and replayed.
+    """
+    quarantine_bad_deliveries(deliveries_raw, matches_raw, lookup_path).write.mode("overwrite").parquet(path)
+    return deliveries_raw.sparkSession.read.parquet(path)
+
+
 def run_quarantine_bad_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_bad_deliveries(
+    run = new_run_folder(spark, "quarantine")
+    return write_quarantine(
         read_parquet_table(spark, root, "deliveries_raw"),
         read_parquet_table(spark, root, "matches_raw"),
-        new_run_folder(spark, "known-matches"),
+        f"{run}/quarantine",
+        f"{run}/known-matches",
     )
 
 
