@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.joins import bounded_broadcast
+from crease.operators.keys import dense_ids
 from crease.plans.warehouse import BOWLER_WICKET_TYPES, Warehouse
 from crease.sources.raw import read_parquet_table
 from crease.sources.scratch import new_run_folder
@@ -46,62 +47,85 @@ def pagerank(
     damping: float = DAMPING,
     tolerance: float = PAGERANK_TOLERANCE,
     max_iterations: int = PAGERANK_MAX_ITERATIONS,
+    steps_per_write: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of a weighted graph by power iteration; scores sum to 1.
 
     Teleport is uniform over the nodes, transitions are proportional to out
-    weight, and nodes without out-edges spread their score uniformly. Each
-    iteration writes the new scores under ``work`` (which cuts the lineage
-    and survives executor loss), then one small aggregate over the stored
-    scores yields the two numbers the next iteration needs: the change from
-    the previous scores and the mass held by nodes without out-edges. Only
-    these scalars reach the driver.
+    weight, and nodes without out-edges spread their score uniformly. That
+    uniform spread would need a global sum every iteration; instead a virtual
+    node (id 0) collects the score of every node without out-edges and passes
+    it on to all nodes through one edge per node (linear in the nodes, never
+    pairs). Each iteration is then one join and one aggregation with no
+    global value, so ``steps_per_write`` iterations are chained in one Spark
+    job before the scores are written under ``work`` (which cuts the lineage
+    and survives executor loss). After each write one small aggregate
+    returns the change of the last step, the only number that reaches the
+    driver. The fixed point is the usual one: the virtual node only delays
+    the spread of the dangling mass by one step.
     """
     spark = edges.sparkSession
+    names = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    ids = dense_ids(names, ["node"], "id", work=f"{work}/node-ids")
+    ids.write.parquet(f"{work}/ids")
+    ids = spark.read.parquet(f"{work}/ids")
+    n = ids.count()
+    if n == 0:
+        return spark.createDataFrame([], "player_name string, score double")
+
+    src_ids = ids.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
+    dst_ids = ids.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-    links.write.parquet(f"{work}/links")
+    weighted = edges.join(out_weight, "src").join(src_ids, "src").join(dst_ids, "dst").select(
+        "src_id", "dst_id", (F.col("weight") / F.col("_out")).alias("p")
+    )
+    has_out = out_weight.join(src_ids, "src").select(F.col("src_id").alias("id"), F.lit(True).alias("_has_out"))
+    dangling = ids.join(has_out, "id", "left_anti").select(
+        F.col("id").alias("src_id"), F.lit(0).cast("int").alias("dst_id"), F.lit(1.0 / damping).alias("p")
+    )
+    spread = ids.select(F.lit(0).cast("int").alias("src_id"), F.col("id").alias("dst_id"), F.lit(1.0 / n).alias("p"))
+    weighted.unionByName(dangling).unionByName(spread).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
-    nodes = (
-        links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-        .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+
+    initial_sink = ids.join(has_out, "id", "left_anti").count() / n
+    scores = ids.select("id", F.lit(1.0 / n).alias("score")).unionByName(
+        spark.createDataFrame([(0, float(initial_sink))], "id int, score double")
     )
-    nodes.write.parquet(f"{work}/nodes")
-    nodes = spark.read.parquet(f"{work}/nodes")
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "player_name string, score double")
+    teleport = (1.0 - damping) / n
 
-    scores = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score"))
-    dangling = float(nodes.filter(~F.col("has_out")).count()) / n
-    for i in range(max_iterations):
-        contributions = (
-            links.join(scores.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("node"))
+    def step(current: DataFrame) -> DataFrame:
+        inflow = (
+            links.join(current.select(F.col("id").alias("src_id"), "score"), "src_id")
+            .groupBy(F.col("dst_id").alias("id"))
             .agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = (
-            scores.join(contributions, "node", "left")
-            .select(
-                "node", "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
-                F.col("score").alias("_previous"),
-            )
+        return inflow.select(
+            "id",
+            (F.lit(damping) * F.col("_in") + F.when(F.col("id") == 0, F.lit(0.0)).otherwise(F.lit(teleport))).alias("score"),
         )
-        path = f"{work}/scores-{i}"
-        updated.write.parquet(path)
+
+    done = 0
+    block = 0
+    while done < max_iterations:
+        current = scores
+        for _ in range(min(steps_per_write, max_iterations - done) - 1):
+            current = step(current)
+        previous = current
+        current = step(previous)
+        done += min(steps_per_write, max_iterations - done)
+        changed = current.join(previous.select("id", F.col("score").alias("_previous")), "id", "left")
+        path = f"{work}/scores-{block}"
+        changed.write.parquet(path)
+        block += 1
         stored = spark.read.parquet(path)
-        metrics = stored.agg(
-            F.sum(F.abs(F.col("score") - F.col("_previous"))).alias("change"),
-            F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        scores = stored.select("node", "has_out", "score")
-        dangling = float(metrics["dangling"] or 0.0)
-        if float(metrics["change"] or 0.0) < tolerance:
+        change = stored.filter(F.col("id") != 0).agg(
+            F.sum(F.abs(F.col("score") - F.coalesce(F.col("_previous"), F.lit(0.0)))).alias("change")
+        ).first()["change"]
+        scores = stored.select("id", "score")
+        if float(change or 0.0) < tolerance:
             break
-    return scores.select(F.col("node").alias("player_name"), "score")
+    named = scores.filter(F.col("id") != 0).join(ids, "id")
+    return named.select(F.col("node").alias("player_name"), "score")
 
 
 def batter_bowler_rank(w: Warehouse, work: str) -> DataFrame:
