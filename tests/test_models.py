@@ -102,3 +102,21 @@ def test_role_clusters_cover_every_profiled_player(spark, odd_root):
     assert {s for _, s in first.values()} <= {"batting", "bowling", "all-round", "occasional"}
     again = {r["player_id"]: (r["cluster"], r["style"]) for r in models.player_role_clusters(Warehouse.from_parquet(spark, odd_root)).collect()}
     assert again == first
+
+
+def test_net_run_rate_matches_a_brute_force(spark, odd_root):
+    from crease.plans import teams
+
+    w = Warehouse.from_parquet(spark, odd_root)
+    got = {r["team"]: r for r in teams.net_run_rate(w).collect()}
+    d = w.deliveries.select("batting_team", "bowling_team", "runs_off_bat", "extras", "wides", "noballs").toPandas()
+    d["runs"] = d.runs_off_bat + d.extras
+    d["legal"] = ((d.wides == 0) & (d.noballs == 0)).astype(int)
+    teams_seen = set(d.batting_team) | set(d.bowling_team)
+    assert set(got) == teams_seen
+    for team in teams_seen:
+        bat, bowl = d[d.batting_team == team], d[d.bowling_team == team]
+        rate_for = bat.runs.sum() / (bat.legal.sum() / 6) if bat.legal.sum() else 0.0
+        rate_against = bowl.runs.sum() / (bowl.legal.sum() / 6) if bowl.legal.sum() else 0.0
+        assert abs(got[team]["computed_nrr"] - round(rate_for - rate_against, 3)) < 1e-9
+        assert got[team]["runs_for"] == bat.runs.sum() and got[team]["runs_against"] == bowl.runs.sum()
