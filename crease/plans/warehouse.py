@@ -34,6 +34,7 @@ from crease.operators.mapping import (
     blank_to_sentinel,
     drop_null_keys,
     fill_nulls,
+    project,
     with_constants,
     with_defaults,
     zero_fill,
@@ -206,7 +207,7 @@ def build_matches(
     placed = keyed.join(venues, keyed["venue"] == venues["_venue"], "left").withColumn(
         "venue_id", F.coalesce(F.col("venue_id"), F.lit(UNKNOWN_VENUE_ID))
     )
-    return placed.select(*schemas.MATCHES_COLUMNS)
+    return project(placed, schemas.MATCHES_COLUMNS)
 
 
 def match_lookup(matches_dim: DataFrame) -> DataFrame:
@@ -232,7 +233,7 @@ def build_deliveries(deliveries: DataFrame, match_ids: DataFrame, keep: tuple[st
         "match_id",
         F.coalesce(F.col("_key"), F.concat(F.lit("Unknown-"), F.col("match_id").cast("string"))),
     )
-    return rekeyed.select(*keep, *schemas.DELIVERIES_COLUMNS)
+    return project(rekeyed, [*keep, *schemas.DELIVERIES_COLUMNS])
 
 
 def player_appearances(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -7,7 +7,6 @@ import re
 import pytest
 
 from crease.plans import batting, lookups, quality, teams
-from crease.plans import warehouse as wh
 from crease.plans.warehouse import Warehouse
 
 
