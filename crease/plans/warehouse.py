@@ -476,7 +476,15 @@ class Warehouse:
 
     @cached_property
     def player_ids(self) -> DataFrame:
-        return self._lookup(self.players, "players")
+        """The players dimension as a lookup, broadcast when proven small.
+
+        Players are numbered from bucketed names that ``dense_ids`` has already
+        stored, so the lineage is cut there and counting them is cheap; no
+        second copy is written.
+        """
+        if not self.materialize_lookups:
+            return self.players
+        return F.broadcast(self.players) if self.players.count() <= self.broadcast_rows else self.players
 
     # fact ----------------------------------------------------------------
     @cached_property

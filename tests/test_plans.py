@@ -36,9 +36,11 @@ def test_fact_reads_deliveries_once_and_shuffles_once(w):
     plan = plan_text(w.player_stats)
     assert plan.count("deliveries_raw.parquet") == 1
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan, flags=re.M)
-    # one shuffle of delivery-derived rows; any other only aggregates the small match-header lookup
-    assert sum("player_name" in cols for cols in shuffled) == 1
-    assert all("player_name" in cols or "match_number" in cols for cols in shuffled)
+    # one shuffle of delivery-derived rows; the others build the small lookups
+    # (match headers by match_number, stored player names by bucket)
+    delivery_side = [cols for cols in shuffled if "match_id" in cols and "player_name" in cols]
+    assert len(delivery_side) == 1
+    assert all(cols in delivery_side or "match_number" in cols or "_bucket" in cols for cols in shuffled)
     assert "SortMergeJoin" not in plan
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, flags=re.M)) >= 2
 
