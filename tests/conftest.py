@@ -49,3 +49,8 @@ def odd_root():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="crease-test-")
+
+
+@pytest.fixture(scope="session")
+def data_dir():
+    return data_root()

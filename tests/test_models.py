@@ -75,11 +75,10 @@ def _log_loss(labels, probabilities):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_winner_model_beats_the_bound(spark, scale):
-    from conftest import data_root
+def test_winner_model_beats_the_bound(spark, data_dir, scale):
     from crease.sources.raw import read_parquet_table
 
-    root = os.path.join(data_root(), scale)
+    root = os.path.join(data_dir, scale)
     matches, standings = read_parquet_table(spark, root, "matches_raw"), read_parquet_table(spark, root, "standings_raw")
     examples = models.winner_examples(matches, standings).toPandas()
     predicted = models.match_winner_predictions(matches, standings).toPandas()
