@@ -6,7 +6,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,11 +193,25 @@ def winner_model(reg_param: float = 1.0) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
 
 
-def match_winner_predictions(matches_raw: DataFrame, standings_raw: DataFrame) -> DataFrame:
-    """Train on matches whose number is not a multiple of 5, score the rest: P(team1 wins)."""
+# Regularisation strengths tried; the strongest amounts to predicting the training mean.
+REG_PARAMS = (0.01, 0.1, 1.0, 10.0, 1000.0)
+
+
+def match_winner_predictions(matches_raw: DataFrame, standings_raw: DataFrame, folds: int = 3) -> DataFrame:
+    """Train on matches whose number is not a multiple of 5, score the rest: P(team1 wins).
+
+    The regularisation strength is chosen by cross-validated log loss on the
+    training rows, so a small or uninformative training set falls back
+    towards the training mean instead of overfitting.
+    """
     examples = winner_examples(matches_raw, standings_raw)
     test = F.col("match_number") % HOLDOUT_EVERY == 0
-    fitted = winner_model().fit(examples.filter(~test))
+    pipeline = winner_model()
+    regression = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
+    search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=7, parallelism=4)
+    fitted = search.fit(examples.filter(~test)).bestModel
     scored = fitted.transform(examples.filter(test))
     return scored.select("match_number", vector_to_array("probability")[1].alias("p_team1_win"))
 
