@@ -47,7 +47,7 @@ def read_csv_text(spark: SparkSession, path: str, keep_exact: bool = True) -> Da
 def read_json_array(spark: SparkSession, path: str, schema: str = STADIUM_JSON_SCHEMA) -> DataFrame:
     """Records of JSON array files, with ``pos``, each record's position in its array.
 
-    Each file is read whole (one task per file, which suits reference data such
+    Each file is read whole (one task per file, which suits small lookup data such
     as a stadium list) so the array order survives; ``pos`` carries it onward.
     Malformed text or ``[]`` gives zero rows.
     """

@@ -152,9 +152,9 @@ def test_namesakes_keep_the_smallest_team_and_binary_order(spark, worked):
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     names = spark.createDataFrame([(f"n{i % 97:03d}-{i}",) for i in range(500)], "name string")
-    reference = spark_rows(dense_ids(names.coalesce(1), ["name"], "id", buckets=1))
+    expected = spark_rows(dense_ids(names.coalesce(1), ["name"], "id", buckets=1))
     for parts, buckets in ((3, 4), (11, 7), (1, 16)):
-        assert spark_rows(dense_ids(names.repartition(parts), ["name"], "id", buckets=buckets)) == reference
+        assert spark_rows(dense_ids(names.repartition(parts), ["name"], "id", buckets=buckets)) == expected
 
 
 def test_rates_round_half_up_in_written_order(spark):
