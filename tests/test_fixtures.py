@@ -166,6 +166,7 @@ def test_rates_round_half_up_in_written_order(spark):
 
 
 def test_text_inputs_with_bad_numbers(spark, scratch_dir):
+    # a made-up header row with a non-numeric match number
     path = os.path.join(scratch_dir, "matches.csv")
     with open(path, "w") as f:
         f.write("season,team1,team2,date,match_number,venue,city,toss_winner,toss_decision,player_of_match,"
@@ -199,6 +200,7 @@ def test_zero_row_inputs_give_zero_row_tables(spark, worked):
 
 
 def test_zero_byte_required_file_is_missing(spark, scratch_dir):
+    # made-up landing files; matches.csv is left empty on purpose
     batch = os.path.join(scratch_dir, "landing", "batch-1")
     os.makedirs(batch)
     for name in jobs.REQUIRED_FILES:

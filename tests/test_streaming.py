@@ -91,6 +91,7 @@ def test_store_batches_are_idempotent(spark, small_root, scratch_dir):
 
 
 def test_arrival_fires_once_per_batch(spark, scratch_dir):
+    # a made-up landing listing: batch b1 completes with its fourth file, b2 never does
     rows = [
         ("raw/b1/points_table.csv", "raw/b1/", "2024-01-01 10:00:00"),
         ("raw/b1/matches.csv", "raw/b1/", "2024-01-01 10:05:00"),
