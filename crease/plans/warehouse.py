@@ -128,7 +128,9 @@ def venues_with_position(stadiums: DataFrame, default_country: str = DEFAULT_COU
     Missing venue, city or state become '', a missing country the default.
     Records sharing a state code are numbered 1, 2, ... in ``pos`` order, even
     when different states share the code, and ``venue_id`` is the code plus
-    that number with at least two digits.
+    that number with at least two digits. Stadium records are a small list
+    that grows with the number of grounds, not with matches or deliveries, so
+    one window task per code is bounded.
     """
     typed = with_defaults(
         typed_stadiums(stadiums),
