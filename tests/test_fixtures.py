@@ -236,3 +236,13 @@ def test_catalog_tables_are_read_by_name(spark, small_root):
     typed = wh.typed_matches(read_table(spark, "landing", "matches_raw"))
     assert typed.columns == [t for t, _, _ in schemas.MATCHES_MAPPING]
     assert typed.count() == spark.read.parquet(os.path.join(small_root, "matches_raw.parquet")).count()
+
+
+def test_repartitioning_the_input_changes_nothing(spark, odd_root):
+    raw = RawTables.from_parquet(spark, odd_root)
+    one = Warehouse(RawTables(raw.deliveries.coalesce(1), raw.matches, raw.standings, raw.stadiums))
+    many = Warehouse(RawTables(raw.deliveries.repartition(7), raw.matches.repartition(3), raw.standings, raw.stadiums))
+    for name in ("players", "deliveries", "player_stats"):
+        assert spark_rows(getattr(one, name)) == spark_rows(getattr(many, name)), name
+    ids = sorted(r["player_id"] for r in many.players.collect())
+    assert ids == list(range(1, len(ids) + 1))
