@@ -21,7 +21,7 @@ from crease.llm.common import map_batches
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 #: Documents that the model learns from, at most about this many, spread evenly over all labelled ones.
-TRAINING_DOCUMENTS = 5_000
+TRAINING_DOCUMENTS = 2_000
 #: Words and n-grams that the model keeps: the most frequent ones of the training texts.
 KNOWN_WORDS, KNOWN_GRAMS = 50_000, 50_000
 #: Memory for the scores of words that a worker has met.
@@ -63,17 +63,18 @@ class LanguageModel:
     """Log frequencies by language of the known terms of each size; size 0 holds whole words."""
 
     languages: list[str]
-    terms: list[dict[str, np.ndarray]]
+    terms: list[dict[str, tuple[float, ...]]]
 
-    def score_word(self, word: str) -> np.ndarray:
+    def score_word(self, word: str) -> tuple[float, ...]:
+        """The word's own log frequencies, or the mean of those of its longest known n-grams."""
         known = self.terms[0].get(word)
-        if known is not None:
+        if known:
             return known
         for size in range(LONGEST_GRAM, 0, -1):
-            found = [self.terms[size][gram] for gram in grams(word, size) if gram in self.terms[size]]
+            found = list(filter(None, map(self.terms[size].get, grams(word, size))))
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple(sum(of_language) / len(found) for of_language in zip(*found))
+        return (0.0,) * len(self.languages)
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -85,22 +86,20 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(text, lang)
     share = min(1.0, TRAINING_DOCUMENTS / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(1_000_000 * share))
+    languages = sorted(row[0] for row in chosen.select(lang).distinct().collect())
     counts = map_batches(chosen, _count, "lang string, size int, term string, n long")
-    counts = counts.groupBy("size", "term", "lang").agg(F.sum("n").alias("n"))
-    terms = counts.groupBy("size", "term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
+    of_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
+    terms = counts.groupBy("size", "term").agg(F.sum("n").alias("n"), *of_language)
     rows = [
         row
         for kind, most in (("size = 0", KNOWN_WORDS), ("size > 0", KNOWN_GRAMS))
         for row in terms.where(kind).orderBy(F.desc("n"), "size", "term").limit(most).collect()
     ]
-    languages = sorted({name for row in rows for name in row["by"]})
-    table = [dict[str, np.ndarray]() for _ in range(LONGEST_GRAM + 1)]
-    for row in rows:
-        table[row["size"]][row["term"]] = np.array([row["by"].get(name, 0) for name in languages], float)
-    for level in table:
-        total = sum(level.values(), np.zeros(len(languages)))
-        for term, n in level.items():
-            level[term] = np.log((n + 0.1) / (total + 0.1 * (len(level) + 1)))
+    table: list[dict[str, tuple[float, ...]]] = []
+    for size in range(LONGEST_GRAM + 1):
+        known = [row for row in rows if row["size"] == size]
+        n = np.array([row[3:] for row in known], float).reshape(len(known), len(languages)) + 0.1
+        table.append(dict(zip([row["term"] for row in known], map(tuple, np.log(n / (n.sum(axis=0) + 0.1)).tolist()))))
     return LanguageModel(languages, table)
 
 
