@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,7 +22,6 @@ from crease.sources.scratch import new_run_folder
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
-PAGERANK_MAX_ITERATIONS = 300
 
 
 # --------------------------------------------------------------------------
@@ -48,23 +49,21 @@ def pagerank(
     work: str,
     damping: float = DAMPING,
     tolerance: float = PAGERANK_TOLERANCE,
-    max_iterations: int = PAGERANK_MAX_ITERATIONS,
     steps_per_write: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of a weighted graph by power iteration; scores sum to 1.
 
     Teleport is uniform over the nodes, transitions are proportional to out
-    weight, and nodes without out-edges spread their score uniformly. That
-    uniform spread would need a global sum every iteration; instead a virtual
-    node (id 0) collects the score of every node without out-edges and passes
-    it on to all nodes through one edge per node (linear in the nodes, never
-    pairs). Each iteration is then one join and one aggregation with no
-    global value, so ``steps_per_write`` iterations are chained in one Spark
-    job before the scores are written under ``work`` (which cuts the lineage
-    and survives executor loss). After each write one small aggregate
-    returns the change of the last step, the only number that reaches the
-    driver. The fixed point is the usual one: the virtual node only delays
-    the spread of the dangling mass by one step.
+    weight, and nodes without out-edges spread their score uniformly. As that
+    spread has the same shape as the teleport, it only scales the scores: they
+    are iterated without it and divided by their total at the end. A node
+    without in-edges keeps the teleport score and needs no row meanwhile.
+
+    The links are partitioned by source once. ``steps_per_write`` steps run in
+    one Spark job before the scores are written under ``work``; then the change
+    of the last step tells whether the tolerance is reached. Each step shrinks
+    the change by ``damping``, so the number of steps needed is known; scores
+    that have not settled by then are an error.
     """
     spark = edges.sparkSession
     names = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -78,56 +77,35 @@ def pagerank(
     src_ids = ids.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
     dst_ids = ids.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    weighted = edges.join(out_weight, "src").join(src_ids, "src").join(dst_ids, "dst").select(
-        "src_id", "dst_id", (F.col("weight") / F.col("_out")).alias("p")
-    )
-    has_out = out_weight.join(src_ids, "src").select(F.col("src_id").alias("id"), F.lit(True).alias("_has_out"))
-    dangling = ids.join(has_out, "id", "left_anti").select(
-        F.col("id").alias("src_id"), F.lit(0).cast("int").alias("dst_id"), F.lit(1.0 / damping).alias("p")
-    )
-    spread = ids.select(F.lit(0).cast("int").alias("src_id"), F.col("id").alias("dst_id"), F.lit(1.0 / n).alias("p"))
-    weighted.unionByName(dangling).unionByName(spread).write.parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
-
-    initial_sink = ids.join(has_out, "id", "left_anti").count() / n
-    scores = ids.select("id", F.lit(1.0 / n).alias("score")).unionByName(
-        spark.createDataFrame([(0, float(initial_sink))], "id int, score double")
-    )
-    teleport = (1.0 - damping) / n
+    weighted = edges.join(out_weight, "src").join(src_ids, "src").join(dst_ids, "dst")
+    weighted.select("src_id", "dst_id", (F.col("weight") / F.col("_out")).alias("p")).write.parquet(f"{work}/links")
+    links = spark.read.parquet(f"{work}/links").repartition("src_id").persist()
+    teleport = F.lit((1.0 - damping) / n)
 
     def step(current: DataFrame) -> DataFrame:
-        inflow = (
-            links.join(current.select(F.col("id").alias("src_id"), "score"), "src_id")
-            .groupBy(F.col("dst_id").alias("id"))
-            .agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
-        )
-        return inflow.select(
-            "id",
-            (F.lit(damping) * F.col("_in") + F.when(F.col("id") == 0, F.lit(0.0)).otherwise(F.lit(teleport))).alias("score"),
-        )
-
-    done = 0
-    block = 0
-    while done < max_iterations:
-        current = scores
-        for _ in range(min(steps_per_write, max_iterations - done) - 1):
-            current = step(current)
-        previous = current
-        current = step(previous)
-        done += min(steps_per_write, max_iterations - done)
-        changed = current.join(previous.select("id", F.col("score").alias("_previous")), "id", "left")
-        path = f"{work}/scores-{block}"
-        changed.write.parquet(path)
-        block += 1
-        stored = spark.read.parquet(path)
-        change = stored.filter(F.col("id") != 0).agg(
-            F.sum(F.abs(F.col("score") - F.coalesce(F.col("_previous"), F.lit(0.0)))).alias("change")
-        ).first()["change"]
+        inflow = links.join(current.select(F.col("id").alias("src_id"), "score"), "src_id", "left")
+        flow = F.sum(F.col("p") * F.coalesce("score", teleport))
+        return inflow.groupBy(F.col("dst_id").alias("id")).agg((teleport + damping * flow).alias("score"))
+
+    scores = ids.select("id", F.lit(1.0 / n).alias("score"))
+    most_steps = math.ceil(math.log(tolerance / 2) / math.log(damping)) + steps_per_write
+    for block in range(math.ceil(most_steps / steps_per_write)):
+        previous = scores
+        for _ in range(steps_per_write - 1):
+            previous = step(previous)
+        changed = step(previous).join(previous.select("id", F.col("score").alias("_previous")), "id", "left")
+        changed.write.parquet(f"{work}/scores-{block}")
+        stored = spark.read.parquet(f"{work}/scores-{block}")
+        change = stored.agg(F.sum(F.abs(F.col("score") - F.coalesce("_previous", teleport)))).first()[0]
         scores = stored.select("id", "score")
-        if float(change or 0.0) < tolerance:
+        if change < tolerance:
             break
-    named = scores.filter(F.col("id") != 0).join(ids, "id")
-    return named.select(F.col("node").alias("player_name"), "score")
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {most_steps} steps")
+    links.unpersist()
+    named = ids.join(scores, "id", "left").select("node", F.coalesce("score", teleport).alias("score"))
+    total = named.agg(F.sum("score")).first()[0]
+    return named.select(F.col("node").alias("player_name"), (F.col("score") / total).alias("score"))
 
 
 def batter_bowler_rank(w: Warehouse, work: str) -> DataFrame:

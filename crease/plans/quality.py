@@ -19,7 +19,7 @@ from crease.operators.joins import DEFAULT_BROADCAST_ROWS, materialized_lookup
 from crease.operators.rows import distinct_rows, repeated_rows
 from crease.plans import warehouse as wh
 from crease.plans.warehouse import WAREHOUSE_TABLES_SQL, RawTables, Warehouse
-from crease.sources.raw import read_parquet_table, try_read
+from crease.sources.raw import read_parquet_table
 from crease.sources.scratch import new_run_folder
 
 COLUMN_COUNT_RULE = "ColumnCount > 0"
@@ -315,8 +315,7 @@ def run_venue_code_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def run_blank_value_profile(spark: SparkSession, root: str) -> DataFrame:
     names = ["deliveries_raw", "matches_raw", "standings_raw", "stadiums_raw", "landing_objects"]
-    tables = {n: df for n in names if (df := try_read(read_parquet_table, spark, root, n)) is not None}
-    return blank_value_profile(tables)
+    return blank_value_profile({name: read_parquet_table(spark, root, name) for name in names})
 
 
 def run_match_result_consistency(spark: SparkSession, root: str) -> DataFrame:

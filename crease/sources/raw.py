@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -12,7 +12,8 @@ from crease.schemas import STADIUM_JSON_SCHEMA
 RAW_TABLE_NAMES = ("deliveries_raw", "matches_raw", "standings_raw", "stadiums_raw")
 
 # Text options that keep values exactly: no trimming, '' distinct from NULL
-# (NULL is written as \N), quotes doubled inside quoted values.
+# (NULL is written as \N), quotes doubled inside quoted values. Backslashes and
+# line breaks are escaped, so every record is one line and a value \N isn't NULL.
 CSV_TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -22,6 +23,28 @@ CSV_TEXT_OPTIONS = {
 }
 
 
+def escape_text(df: DataFrame) -> DataFrame:
+    """``df`` with backslashes and line breaks in its text columns written as \\\\, \\n and \\r."""
+    def escaped(name: str) -> Column:
+        value = F.replace(F.col(f"`{name}`"), F.lit("\\"), F.lit("\\\\"))
+        return F.replace(F.replace(value, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r")).alias(name)
+
+    return df.select(*[escaped(name) if kind == "string" else F.col(f"`{name}`") for name, kind in df.dtypes])
+
+
+def unescape_text(df: DataFrame) -> DataFrame:
+    """The reverse of ``escape_text`` for a table whose columns are all text."""
+    def unescaped(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        parts = F.transform(
+            F.split(value, r"\\\\"),
+            lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+        )
+        return F.when(F.contains(value, F.lit("\\")), F.array_join(parts, "\\")).otherwise(value).alias(name)
+
+    return df.select(*map(unescaped, df.columns))
+
+
 def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``{root}/{name}.parquet`` as a DataFrame."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -40,8 +63,9 @@ def read_csv_text(spark: SparkSession, path: str, keep_exact: bool = True) -> Da
     files from outside sources are read with ``keep_exact=False``: an empty
     cell is then NULL, as most feeds mean it.
     """
-    options = CSV_TEXT_OPTIONS if keep_exact else {"header": "true"}
-    return spark.read.options(**options).csv(path)
+    if keep_exact:
+        return unescape_text(spark.read.options(**CSV_TEXT_OPTIONS).csv(path))
+    return spark.read.options(header="true", escape='"').csv(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str = STADIUM_JSON_SCHEMA) -> DataFrame:
@@ -59,8 +83,10 @@ def read_json_array(spark: SparkSession, path: str, schema: str = STADIUM_JSON_S
 
 
 def try_read(reader, *args) -> DataFrame | None:
-    """Run a reader, returning None when the path or table does not exist."""
+    """Run a reader, returning None when the path or table does not exist; other errors stay errors."""
     try:
         return reader(*args)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
         return None
