@@ -9,9 +9,11 @@ documents are linked when their sets share at least three quarters of their unio
    pigeonhole principle, a chunk with at most one wrong symbol. So each chunk is indexed
    five times, each time without one symbol, and such pairs always meet under a key.
    Sets at exactly the similarity bound fail to meet with a chance of about 6 in a million.
-3. Under each key everyone is first compared with one centre. Only documents that are not
-   yet connected are compared pairwise, so a large group of copies never yields all pairs.
-4. Every candidate pair is confirmed on the full sets.
+3. Under each key everyone is first compared with one centre, on the full sets.
+4. Only documents that are not yet connected are compared with each other. A key's documents
+   are dealt into blocks of bounded size and each two blocks meet in one task, which compares
+   the full sets and returns links only. So neither a large group of copies nor one of
+   documents just under the bound ever yields all pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ CHUNKS, CHUNK_SYMBOLS = 12, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: Signatures further apart than this can't belong to similar sets (chance under 1 in a million).
 MAX_DISTANCE = 33
+#: Documents and shingles in a block, on average.
+BLOCK_ROWS, BLOCK_SHINGLES = 2_000, 1_000_000
 #: Distinct words whose hashes a worker remembers; beyond it, it starts anew.
 REMEMBERED_WORDS = 500_000
 
@@ -97,20 +101,28 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _chunk_keys(symbols: np.ndarray) -> np.ndarray:
+    """The keys of signatures: each chunk without each of its symbols in turn."""
+    keys = np.empty((len(symbols), CHUNKS, CHUNK_SYMBOLS), np.uint64)
+    for gap in range(CHUNK_SYMBOLS):
+        rest = np.ascontiguousarray(np.delete(symbols, gap, axis=2)).view("<u8")[..., 0]
+        place = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK_SYMBOLS) + np.uint64(gap + 1)
+        keys[:, :, gap] = _mix(_mix(rest) + place * np.uint64(0xD1342543DE82EF95))
+    return keys.reshape(-1, SYMBOLS).view(np.int64)
+
+
+def _symbols(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+
+
 def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and key: each chunk without each of its symbols in turn."""
+    """One row per document and key."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        symbols = np.frombuffer(b"".join(batch.column(2).to_pylist()), "<u2").reshape(-1, CHUNKS, CHUNK_SYMBOLS)
-        keys = np.empty((len(symbols), CHUNKS, CHUNK_SYMBOLS), np.uint64)
-        for gap in range(CHUNK_SYMBOLS):
-            rest = np.ascontiguousarray(np.delete(symbols, gap, axis=2)).view("<u8")[..., 0]
-            place = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK_SYMBOLS) + np.uint64(gap + 1)
-            keys[:, :, gap] = _mix(_mix(rest) + place * np.uint64(0xD1342543DE82EF95))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(keys.reshape(-1).view(np.int64)),
+                pa.array(_chunk_keys(_symbols(batch.column(2))).reshape(-1)),
                 pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), SYMBOLS)),
                 pa.array(np.repeat(batch.column(1).to_numpy(zero_copy_only=False), SYMBOLS)),
             ],
@@ -124,14 +136,20 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "hashes"])
 
 
+def _hashes(scalar: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(scalar.as_buffer(), np.uint64)
+
+
+def _are_similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= SIMILARITY_PERCENT * (len(a) + len(b) - both)
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets reach the similarity bound."""
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(a) + len(b) - len(np.union1d(a, b))
-            keep.append(100 * both >= SIMILARITY_PERCENT * (len(a) + len(b) - both))
+        x, y = (map(_hashes, batch.column(i)) for i in (2, 3))
+        keep = list(map(_are_similar, x, y))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -143,6 +161,53 @@ def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch.select([0, 1]).filter(pa.array((x != y).sum(axis=1) <= MAX_DISTANCE))
 
 
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile, which the first three columns name; they come one after another."""
+    held, tile = [], None
+    for batch in batches:
+        names = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
+        first = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]).any(axis=1)])) if len(names) else names
+        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(names)]):
+            if held and tile != tuple(names[a]):
+                yield pa.Table.from_batches(held)
+                held = []
+            tile = tuple(names[a])
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the documents of each tile as all its similar pairs do.
+
+    A pair is compared only under the first key that it shares, and only while the links
+    found so far do not connect it.
+    """
+    for tile in _tiles(batches):
+        key, one, two = (tile.column(i)[0].as_py() for i in range(3))
+        ids, component, block, n = (tile.column(name).to_numpy().copy() for name in ("id", "component", "block", "n"))
+        symbols, sets = _symbols(tile.column("sig")), tile.column("hashes")
+        place = int((_chunk_keys(symbols[:1])[0] == key).argmax())
+        links = []
+        for i in range(len(ids) - 1):
+            able = component[i + 1 :] != component[i]
+            able &= 100 * np.minimum(n[i + 1 :], n[i]) >= SIMILARITY_PERCENT * np.maximum(n[i + 1 :], n[i])
+            if one != two:
+                able &= block[i + 1 :] != block[i]
+            others = np.flatnonzero(able) + i + 1
+            equal = symbols[others] == symbols[i]
+            right = equal.sum(axis=2)
+            chunk = (right >= CHUNK_SYMBOLS - 1).argmax(axis=1)
+            first = chunk * CHUNK_SYMBOLS + equal[np.arange(len(others)), chunk].argmin(axis=1)
+            own = _hashes(sets[i])
+            for j in others[(first == place) & (right.sum(axis=1) >= SYMBOLS - MAX_DISTANCE)].tolist():
+                if component[j] != component[i] and _are_similar(own, _hashes(sets[j])):
+                    links.append((ids[i], ids[j]))
+                    component[component == component[j]] = component[i]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*links)], ["a", "b"])
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     first = table.select(F.col("id").alias("a"), F.col(column).alias("x"))
     second = table.select(F.col("id").alias("b"), F.col(column).alias("y"))
@@ -187,13 +252,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "key", "id", "n", F.coalesce("component", "id").alias("component")
     )
     labelled = store(labelled, "labelled")
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_rows = store(labelled.join(store(mixed.select("key"), "mixed-keys"), "key", "left_semi"), "open-buckets")
-    left, right = open_rows.alias("l"), open_rows.alias("r")
-    similar_size = f"100 * least(l.n, r.n) >= {SIMILARITY_PERCENT} * greatest(l.n, r.n)"
-    rest = left.join(right, F.expr(f"l.key = r.key and l.component < r.component and {similar_size}"))
-    rest = rest.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
-    more = _confirm(rest.join(stars, ["a", "b"], "left_anti"), signatures, texts)
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), blocks.alias("blocks"))
+    open_rows = store(labelled.join(store(mixed.where("x < y").select("key", "blocks"), "mixed-keys"), "key"), "open-buckets")
+    sets = map_batches(texts.join(open_rows.select("id").distinct(), "id", "left_semi"), _full_sets, "id long, hashes binary")
+    tiles = open_rows.withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+    tiles = tiles.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).join(signatures.select("id", "sig"), "id")
+    tiles = tiles.join(sets.dropDuplicates(["id"]), "id").select(
+        "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "component", "n", "sig", "hashes"
+    )
+    tiles = tiles.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
+    more = store(map_batches(tiles, _links_in_tiles, "a long, b long"), "further-links")
     if not more.isEmpty():
         components = store(connected_components(links.union(more)), "components")
 
