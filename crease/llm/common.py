@@ -14,6 +14,8 @@ from crease.sources.scratch import new_run_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: set[str] = set()
+#: Bits (8 MB in all) that mark wanted ids, so that few other rows are shuffled.
+MARKS = 2**26
 
 
 def supply_package(spark: SparkSession) -> None:
@@ -43,6 +45,21 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_with_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows of docs whose id is in the column _wanted of ids.
+
+    The ids grow with docs, so they are not broadcast. A bitmap of their hashes is, which has a
+    fixed size and first drops nearly all other rows where they are read.
+    """
+    slot = F.pmod(F.xxhash64(F.col("_wanted")), F.lit(MARKS))
+    marks = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    own = F.pmod(F.xxhash64(F.col(id_column)), F.lit(MARKS))
+    place = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return likely.join(ids.hint("merge"), F.col(id_column) == F.col("_wanted"), "left_semi").select(docs.columns)
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
     return tuple(row)
