@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.common import connected_components, map_batches, store
+from crease.llm.common import connected_components, map_batches, rows_with_ids, store
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -214,11 +214,9 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
 
 
-def _confirm(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough, stored."""
     near = store(map_batches(_with_both(pairs, signatures, "sig"), _near_signatures, "a long, b long"), "near-pairs")
-    ids = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    sets = store(map_batches(texts.join(ids, "id", "left_semi"), _full_sets, "id long, hashes binary"), "shingle-sets")
     return store(map_batches(_with_both(near, sets, "hashes"), _similar, "a long, b long"), "similar-pairs")
 
 
@@ -245,7 +243,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = store(shared.select("key", "centre"), "shared-keys")
     buckets = store(keys.join(shared, "key"), "buckets")
     stars = store(buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "stars")
-    links = _confirm(stars, signatures, texts)
+    met = rows_with_ids(texts, buckets.select(F.col("id").alias("_wanted")).distinct(), "id").dropDuplicates(["id"])
+    sets = store(map_batches(met, _full_sets, "id long, hashes binary"), "shingle-sets")
+    links = _confirm(stars, signatures, sets)
     components = store(connected_components(links), "components")
 
     labelled = buckets.join(components.withColumnRenamed("node", "id"), "id", "left").select(
@@ -255,10 +255,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), blocks.alias("blocks"))
     open_rows = store(labelled.join(store(mixed.where("x < y").select("key", "blocks"), "mixed-keys"), "key"), "open-buckets")
-    sets = map_batches(texts.join(open_rows.select("id").distinct(), "id", "left_semi"), _full_sets, "id long, hashes binary")
     tiles = open_rows.withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
     tiles = tiles.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).join(signatures.select("id", "sig"), "id")
-    tiles = tiles.join(sets.dropDuplicates(["id"]), "id").select(
+    tiles = tiles.join(sets, "id").select(
         "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "component", "n", "sig", "hashes"
     )
     tiles = tiles.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")

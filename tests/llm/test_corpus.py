@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from crease.llm import (
+    common,
     decontaminate,
     embedding_dedup,
     language_id,
@@ -73,15 +74,36 @@ def _groups(ids, links):
     return group
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def _near_groups(texts):
+    """Shingle count, group and whether it is kept of each text, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     groups = _groups(sets, links)
+    return {i: (len(sets[i]), groups[i], groups[i] == i) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
     found = {row[0]: tuple(row)[1:] for row in near_dedup.near_duplicates(docs).collect()}
-    assert found == {i: (len(sets[i]), groups[i], groups[i] == i) for i in sets}
+    assert found == _near_groups(texts)
+
+
+@pytest.mark.parametrize("rows", [2_000, 15])
+def test_texts_around_the_bound_match_all_pairs(spark, monkeypatch, rows):
+    chance = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = {}
+    for i in range(120):
+        edited = base if i < 60 or i % 3 else texts[i - 50].split()
+        places = set(chance.sample(range(300), chance.choice([3, 6, 9, 12]) if i else 14))
+        texts[i] = " ".join(f"x{i}-{k}" if k in places else word for k, word in enumerate(edited))
+    expected = _near_groups(texts)
+    assert 10 < len({group for _, group, _ in expected.values()}) < 110
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", rows)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {row[0]: tuple(row)[1:] for row in near_dedup.near_duplicates(table).collect()} == expected
 
 
 def test_repeated_bytes_match_all_windows(docs, texts, monkeypatch):
@@ -230,6 +252,15 @@ def test_quality_tells_trusted_prose_from_junk(spark, data_dir):
     assert kept[1] > 0.97 and kept[0] < 0.2
 
 
+def test_rows_with_ids(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("if(id = 7, null, id) doc_id", "string(id) text")
+    ids = spark.range(0, 6000, 3).selectExpr("id _wanted")
+    for marks in (2**26, 2**10):
+        monkeypatch.setattr(common, "MARKS", marks)
+        found = common.rows_with_ids(docs, ids)
+        assert sorted(row.doc_id for row in found.collect()) == list(range(0, 3000, 3))
+
+
 def test_probabilities_add_up():
     counts = np.random.default_rng(1).poisson(0.01, 64**4).astype(np.int32)
     assert np.allclose(np.exp(quality_model.kneser_ney(counts)).reshape(-1, 64).sum(axis=1), 1, atol=1e-4)
