@@ -46,10 +46,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
 
 def rows_with_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of docs whose id is in the column _wanted of ids.
+    """The rows of docs whose id is in the column _wanted of ids, which holds each id once.
 
     The ids grow with docs, so they are not broadcast. A bitmap of their hashes is, which has a
-    fixed size and first drops nearly all other rows where they are read.
+    fixed size and first drops nearly all other rows where they are read. An inner join keeps
+    this order; the optimizer would move a semi join in front of the bitmap.
     """
     slot = F.pmod(F.xxhash64(F.col("_wanted")), F.lit(MARKS))
     marks = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
@@ -57,7 +58,7 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") ->
     place = F.bitmap_bit_position(own)
     byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = docs.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
-    return likely.join(ids.hint("merge"), F.col(id_column) == F.col("_wanted"), "left_semi").select(docs.columns)
+    return likely.join(ids.hint("merge"), F.col(id_column) == F.col("_wanted")).select(docs.columns)
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
