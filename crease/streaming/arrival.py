@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from crease.plans.jobs import REQUIRED_FILES
+from crease.sources.raw import try_read
 from crease.streaming.feeds import parquet_stream, run_folders, run_to_completion
 
 
@@ -31,29 +31,41 @@ def start_arrival_trigger(
     checkpoint: str,
     on_complete: Callable[[str], None] | None = None,
     required=REQUIRED_FILES,
+    on_resume: Callable[[str], None] | None = None,
 ) -> None:
     """Record (prefix, completed_at) once per batch whose required files are all there.
 
     Each epoch writes the batches it completed to ``out/epoch=N``, leaving
-    out batches fired by earlier epochs, so a retried epoch fires the same
-    batches again and never new ones twice. ``on_complete`` is called on the
-    driver for each newly completed batch, e.g. to start the dimension job.
+    out batches fired by earlier epochs. ``on_complete`` is called on the
+    driver once for each of them, e.g. to start the dimension job. The start
+    is recorded in ``out-starts`` before the call. If the driver stops before
+    the epoch is committed, the retried epoch finds the record and calls
+    ``on_resume`` instead, which should finish what the first call began.
     """
     required = list(required)
     spark = listing_stream.sparkSession
+    out = out.rstrip("/")
+    starts = f"{out}-starts"
 
     def fire(progress: DataFrame, epoch: int) -> None:
         done = progress.filter(" AND ".join(f"_has{i} = 1" for i in range(len(required)))).select("prefix", "completed_at")
-        try:
-            earlier = spark.read.parquet(out).filter(F.col("epoch") < int(epoch)).select("prefix")
-            done = done.join(earlier, "prefix", "left_anti")
-        except AnalysisException:
-            pass
-        path = f"{out.rstrip('/')}/epoch={int(epoch)}"
+        fired = try_read(spark.read.schema("prefix string, epoch bigint").parquet, out)
+        if fired is not None:
+            done = done.join(fired.filter(F.col("epoch") < int(epoch)).select("prefix"), "prefix", "left_anti")
+        path = f"{out}/epoch={int(epoch)}"
         done.write.mode("overwrite").parquet(path)
-        if on_complete is not None:
-            for row in spark.read.parquet(path).select("prefix").toLocalIterator():
-                on_complete(row["prefix"])
+        if on_complete is None:
+            return
+        batches = spark.read.parquet(path).select("prefix")
+        started = try_read(spark.read.schema("prefix string").parquet, starts)
+        if started is not None:
+            if on_resume is not None:
+                for row in batches.join(started, "prefix", "left_semi").toLocalIterator():
+                    on_resume(row["prefix"])
+            batches = batches.join(started, "prefix", "left_anti")
+        for row in batches.toLocalIterator():
+            spark.createDataFrame([(row["prefix"],)], "prefix string").write.mode("append").parquet(starts)
+            on_complete(row["prefix"])
 
     writer = required_progress(listing_stream, required).writeStream.outputMode("update").foreachBatch(fire)
     run_to_completion(writer, checkpoint)

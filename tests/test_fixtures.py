@@ -199,7 +199,7 @@ def test_zero_row_inputs_give_zero_row_tables(spark, worked):
         assert df.columns == columns and df.count() == 0, name
 
 
-def test_zero_byte_required_file_is_missing(spark, scratch_dir):
+def test_zero_byte_required_file_is_present(spark, scratch_dir):
     # made-up landing files; matches.csv is left empty on purpose
     batch = os.path.join(scratch_dir, "landing", "batch-1")
     os.makedirs(batch)
@@ -207,7 +207,9 @@ def test_zero_byte_required_file_is_missing(spark, scratch_dir):
         with open(os.path.join(batch, name), "w") as f:
             f.write("" if name == "matches.csv" else "x\n")
     listing = jobs.landing_listing(spark, os.path.join(scratch_dir, "landing"))
-    assert [(r["prefix"], r["file_name"]) for r in jobs.missing_inputs(listing).collect()] == [("batch-1/", "matches.csv")]
+    sizes = {r["object_key"]: r["size_bytes"] for r in listing.collect()}
+    assert sizes == {f"batch-1/{name}": 0 if name == "matches.csv" else 2 for name in jobs.REQUIRED_FILES}
+    assert jobs.missing_inputs(listing).count() == 0
 
 
 def test_trailing_mean_equals_the_window_under_skew(spark):

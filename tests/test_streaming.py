@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
-from crease.plans import incremental
+from crease.plans import incremental, jobs
 from crease.plans import warehouse as wh
 from crease.plans.warehouse import RawTables
 from crease.streaming import arrival, deliveries, feeds, player_stats, scoreboard
@@ -114,3 +116,22 @@ def test_arrival_fires_once_per_batch(spark, scratch_dir):
     assert fired == ["raw/b1/"]
     result = [(r["prefix"], str(r["completed_at"])) for r in arrival.read_fired(spark, out).collect()]
     assert result == [("raw/b1/", "2024-01-01 10:09:00")]
+
+
+def test_a_batch_starts_once_though_the_job_stops_after_the_start(spark, scratch_dir):
+    # a made-up landing listing with one complete batch
+    watched, out, ckpt = (os.path.join(scratch_dir, name) for name in ("listing", "fired", "ckpt"))
+    rows = [(f"raw/b1/{name}", "raw/b1/", 1) for name in jobs.REQUIRED_FILES]
+    listing = spark.createDataFrame(rows, "object_key string, prefix string, size_bytes bigint")
+    listing.withColumn("modified_at", F.to_timestamp(F.lit("2024-01-01 10:00:00"))).write.parquet(watched)
+    started, resumed = [], []
+
+    def start_and_stop(prefix):
+        started.append(prefix)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(StreamingQueryException):
+        arrival.start_arrival_trigger(feeds.parquet_stream(spark, watched), out, ckpt, start_and_stop)
+    arrival.start_arrival_trigger(feeds.parquet_stream(spark, watched), out, ckpt, started.append, on_resume=resumed.append)
+    assert started == resumed == ["raw/b1/"]
+    assert arrival.read_fired(spark, out).count() == 1
