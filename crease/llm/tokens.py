@@ -21,6 +21,11 @@ def tokenizer_file(name: str) -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    """The ids of a text; the fast call leaves out the tokens' places in it."""
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
 class WordwiseEncoder:
     """Encodes texts word by word, remembering each word's tokens.
 
@@ -40,15 +45,17 @@ class WordwiseEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode_whole(self, text: str) -> bytes:
-        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _ids(self.whole, text).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many at a time with a special token between them."""
-        plain = [word for word in words if not any(token in word for token in self.special)]
-        self.known.update((word, self._encode_whole(word)) for word in set(words).difference(plain))
+        plain, text = words, "\n".join(words)
+        if any(token in text for token in self.special):
+            plain = [word for word in words if not any(token in word for token in self.special)]
+            self.known.update((word, self._encode_whole(word)) for word in set(words).difference(plain))
         for i in range(0, len(plain), 100):
             some = plain[i : i + 100]
-            ids = np.array(self.joined.encode(self.mark.join(some), add_special_tokens=False).ids, "<u4")
+            ids = _ids(self.joined, self.mark.join(some))
             cuts = (np.flatnonzero(ids == self.mark_id) * 4).tolist()
             raw = ids.tobytes()
             self.known.update(zip(some, [raw[a:b] for a, b in zip([0, *(cut + 4 for cut in cuts)], [*cuts, len(raw)])]))
