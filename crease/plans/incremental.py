@@ -44,6 +44,13 @@ from crease.sources.scratch import new_run_folder
 
 
 _MEASURES = ["runs_scored", "balls_faced", "fours", "sixes", "balls_bowled", "extras", "runs_given", "wickets"]
+# Declared, so that a store without any delivery reads as empty tables.
+FIGURES_SCHEMA = (
+    "match_id string, player_name string, side string, "
+    + ", ".join(f"{name} bigint" for name in _MEASURES)
+    + ", batted boolean, bowled boolean, seq bigint"
+)
+NAMES_SCHEMA = "player_name string, team string, seq bigint"
 
 
 def utc_day(timestamp: str = "recorded_at"):
@@ -115,7 +122,7 @@ class MatchStatsStore:
 
     def current_figures(self) -> DataFrame:
         """Merged figures per (match_id, player_name, side) over all applied batches."""
-        partials = self.spark.read.parquet(f"{self.root}/figures")
+        partials = self.spark.read.schema(FIGURES_SCHEMA).parquet(f"{self.root}/figures")
         return partials.groupBy("match_id", "player_name", "side").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in _MEASURES],
             F.max("batted").alias("batted"),
@@ -124,7 +131,7 @@ class MatchStatsStore:
 
     def players(self) -> DataFrame:
         """The players dimension over every name received so far."""
-        names = self.spark.read.parquet(f"{self.root}/names")
+        names = self.spark.read.schema(NAMES_SCHEMA).parquet(f"{self.root}/names")
         per_name = names.groupBy("player_name").agg(F.min("team").alias("team"))
         return dense_ids(per_name, ["player_name"], "player_id").select(*schemas.PLAYERS_COLUMNS)
 

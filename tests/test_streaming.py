@@ -92,6 +92,12 @@ def test_store_batches_are_idempotent(spark, small_root, scratch_dir):
     assert spark_rows(store.player_stats()) == spark_rows(expected)
 
 
+def test_no_deliveries_give_no_player_stats(spark, small_root, scratch_dir):
+    static = RawTables.from_parquet(spark, small_root)
+    store = incremental.MatchStatsStore(os.path.join(scratch_dir, "store"), static)
+    assert incremental.upsert_by_day(store, static.deliveries.limit(0)).count() == 0
+
+
 def test_arrival_fires_once_per_batch(spark, scratch_dir):
     # a made-up landing listing: batch b1 completes with its fourth file, b2 never does
     rows = [
