@@ -7,6 +7,10 @@ are one interval of the suffix array with that common prefix, so the members aft
 are later copies. Doing the same from the end of the sequence covers the last lines of each
 repeat. Overlapping copies join to the maximal repeated runs, which are deleted.
 
+Shorter runs count as repeats too, unless chance explains how often they occur: the number of
+places where short runs of as many lines and words stand, times the frequencies of the run's
+words in short lines, is how often it would occur if words met at random.
+
 Everything runs on DataFrame functions.
 """
 
@@ -17,8 +21,13 @@ from pyspark.sql import functions as F
 
 from crease.llm.common import store
 
-#: Shorter repeats stay, as short lines recur by chance. Each line counts its line break.
+#: Runs of this length never recur by chance; shorter ones are tested. Each line counts its line break.
 MIN_CHARACTERS = 60
+#: A short run is a repeat if chance makes it this frequent in less than one case in a million.
+CHANCE = 1e-6
+#: Words, and single characters of scripts that put no space between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
 
 
 def _places(docs: DataFrame, id_column: str, text_column: str, longest: int) -> DataFrame:
@@ -64,18 +73,62 @@ def _places(docs: DataFrame, id_column: str, text_column: str, longest: int) ->
     )
 
 
+def _short_places(docs: DataFrame, id_column: str, text_column: str, longest: int) -> DataFrame:
+    """(at, n_lines, run) of every run under longest characters whose first and last line aren't blank."""
+    texts = docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
+    lines = F.transform(F.split(text_column, "\n"), lambda x: F.left(x, F.lit(longest)))
+    texts = texts.select(F.col(id_column).alias("id"), lines.alias("lines"))
+
+    def ahead(x: Column, i: Column) -> Column:
+        onwards = F.concat(F.array_join(F.slice("lines", i + 1, longest), "\n"), F.lit("\n"))
+        return F.when((F.length(x) + 1 < longest) & x.rlike(r"\S"), F.struct(i.alias("line"), F.left(onwards, F.lit(longest - 1)).alias("ahead")))
+
+    starts = texts.select("id", F.explode(F.filter(F.transform("lines", ahead), lambda x: x.isNotNull())).alias("start"))
+    starts = starts.select(F.struct("id", "start.line").alias("at"), "start.ahead")
+    whole = F.length("ahead") - F.length(F.replace("ahead", F.lit("\n"), F.lit("")))
+    runs = starts.select("at", "ahead", F.explode(F.sequence(F.lit(1), whole)).alias("n_lines"))
+    runs = runs.select("at", "n_lines", F.expr("substring_index(ahead, '\n', n_lines)").alias("run"))
+    return runs.where((F.col("n_lines") == 1) | F.substring_index("run", "\n", -1).rlike(r"\S"))
+
+
+def _short_copies(docs: DataFrame, id_column: str, text_column: str, longest: int) -> DataFrame:
+    """(at, n_lines) of the later copies of short runs that are more frequent than by chance."""
+    places = _short_places(docs, id_column, text_column, longest)
+    runs = places.groupBy("run", "n_lines").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    runs = store(runs.withColumn("words", F.regexp_extract_all("run", F.lit(_WORD), F.lit(0))), "short-runs")
+    words = runs.where("n_lines = 1").select(F.explode("words").alias("word"), "n").groupBy("word").agg(F.sum("n").alias("uses"))
+    words = store(words, "short-line-words")
+    all_uses = words.agg(F.sum("uses")).first()[0] or 1
+    alike = runs.groupBy("n_lines", F.size("words").alias("n_words")).agg(F.sum("n").alias("alike"))
+
+    repeated = runs.where("first < last").select("run", "n_lines", "n", "first", F.size("words").alias("n_words"), F.explode_outer("words").alias("word"))
+    repeated = repeated.join(words, "word", "left").groupBy("run", "n_lines", "n", "first", "n_words")
+    repeated = repeated.agg(F.sum(F.coalesce(F.log(F.col("uses") / all_uses), F.lit(0.0))).alias("log_chance"))
+    expected = F.col("alike") * F.exp("log_chance")
+    # Chernoff's bound on the chance of n or more occurrences where so many are expected.
+    log_tail = F.col("n") - expected + F.col("n") * (F.log("alike") + F.col("log_chance") - F.log("n"))
+    repeated = repeated.join(F.broadcast(alike), ["n_lines", "n_words"]).where((F.col("n") > expected) & (log_tail < F.log(F.lit(CHANCE))))
+    repeated = store(repeated.select("run", "n_lines", "first"), "short-repeats")
+
+    # A run around a line that is a repeat by itself says nothing about its other lines.
+    alone = repeated.where("n_lines = 1").select(F.col("run").alias("line"))
+    around = repeated.where("n_lines > 1").select("run", F.explode(F.split("run", "\n")).alias("line")).join(alone, "line").select("run")
+    return places.join(repeated.join(around, "run", "left_anti").select("run", "first"), "run").where("first < at").select("at", "n_lines")
+
+
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """The maximal runs of lines of each document that are later copies.
 
     Returns (id, runs): runs is an array of (line, n_lines) in order, lines counting from 0.
-    A line belongs to one if it lies in a run of lines of min_characters or more that also
-    starts at an earlier place: in a document with a smaller id, or further up in the same
-    one. Rows whose id or text is null have no lines. Rows that repeat an id and text are one.
+    A line belongs to one if it lies in a run of lines that also starts at an earlier place: in
+    a document with a smaller id, or further up in the same one. Runs under min_characters
+    count if they are more frequent in docs than chance explains; blank lines alone don't. Rows whose id or text is null have no lines. Rows that repeat an id and text are one.
     """
     places = _places(docs, id_column, text_column, min_characters)
     names = places.groupBy("name").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     names = store(names.where("first < last").select("name", "first"), "line-names")
-    copies = places.join(names, "name").where("first < at")
+    copies = places.join(names, "name").where("first < at").select("at", "n_lines")
+    copies = copies.union(_short_copies(docs, id_column, text_column, min_characters))
     lines = copies.select("at.id", F.explode(F.expr("sequence(at.line, at.line + n_lines - 1)")).alias("line")).distinct()
     in_order = Window.partitionBy("id").orderBy("line")
     runs = lines.withColumn("run", F.col("line") - F.row_number().over(in_order)).groupBy("id", "run")

@@ -137,6 +137,15 @@ def test_short_lines_repeat_only_as_a_run(spark):
     assert {row.doc_id: row.text for row in found.collect()} == {1: run, 2: "x\ny", 3: rows[2][1]}
 
 
+def test_short_lines_go_if_more_frequent_than_by_chance(spark):
+    chance = random.Random(2)
+    words = ["yes", "no", "well", "perhaps"]
+    rows = [(i, f"{chance.choice(words)}\n\nAll rights reserved.\n{chance.choice(words)} {chance.choice(words)}\ntext {i}") for i in range(60)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = {i: text if i == 0 else text.replace("All rights reserved.\n", "") for i, text in rows}
+    assert {row.doc_id: row.text for row in found.collect()} == expected
+
+
 def test_contamination_matches_all_windows(spark, docs, texts):
     def words(text):
         return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
