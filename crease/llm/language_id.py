@@ -13,16 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.llm.common import map_batches
+from crease.llm.common import map_batches, store
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
-#: Documents that the model learns from, at most about this many, spread evenly over all labelled ones.
-TRAINING_DOCUMENTS = 2_000
-#: Words and n-grams that the model keeps: the most frequent ones of the training texts.
+#: Documents of each language that the model learns from, at most about this many, so that rare languages are learnt too.
+TRAINING_DOCUMENTS = 500
+#: Words and n-grams that the model keeps. Each language has an equal share: its most frequent ones.
 KNOWN_WORDS, KNOWN_GRAMS = 50_000, 50_000
 #: Memory for the scores of words that a worker has met.
 REMEMBERED_BYTES = 64_000_000
@@ -80,25 +80,31 @@ class LanguageModel:
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from the rows of docs whose text and language are not null.
 
-    Learns from TRAINING_DOCUMENTS rows at most, give or take the chance of an even random
-    choice by the text's hash. Without such rows the model knows no language.
+    Learns from TRAINING_DOCUMENTS rows of each language at most, give or take the chance of an
+    even random choice by the text's hash. Without such rows the model knows no language.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(text, lang)
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(1_000_000 * share))
-    languages = sorted(row[0] for row in chosen.select(lang).distinct().collect())
+    sizes = dict(sorted(tuple(row) for row in labelled.groupBy(lang).count().collect()))
+    languages = list(sizes)
+    if not languages:
+        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)])
+    parts = 10**12
+    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(parts, parts * TRAINING_DOCUMENTS // n))))
+    chosen = labelled.where(F.pmod(F.xxhash64(text), F.lit(parts)) < F.element_at(shares, F.col(lang)))
     counts = map_batches(chosen, _count, "lang string, size int, term string, n long")
+    counts = store(counts.groupBy("lang", "size", "term").agg(F.sum("n").alias("n")), "language-terms")
+    by_use = Window.partitionBy("lang", F.col("size") == 0).orderBy(F.desc("n"), "size", "term")
+    most = F.when(F.col("size") == 0, KNOWN_WORDS // len(languages)).otherwise(KNOWN_GRAMS // len(languages))
+    common = counts.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= most).select("size", "term").distinct()
     of_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-    terms = counts.groupBy("size", "term").agg(F.sum("n").alias("n"), *of_language)
-    rows = [
-        row
-        for kind, most in (("size = 0", KNOWN_WORDS), ("size > 0", KNOWN_GRAMS))
-        for row in terms.where(kind).orderBy(F.desc("n"), "size", "term").limit(most).collect()
-    ]
+    rows = counts.join(common, ["size", "term"]).groupBy("size", "term").agg(*of_language).collect()
     table: list[dict[str, tuple[float, ...]]] = []
     for size in range(LONGEST_GRAM + 1):
         known = [row for row in rows if row["size"] == size]
-        n = np.array([row[3:] for row in known], float).reshape(len(known), len(languages)) + 0.1
+        n = np.array([row[2:] for row in known], float).reshape(len(known), len(languages))
+        # Scaled to the largest language, so that a term is as unlikely in any language that lacks it.
+        total = n.sum(axis=0)
+        n = n * (total.max() / np.maximum(total, 1)) + 0.1
         table.append(dict(zip([row["term"] for row in known], map(tuple, np.log(n / (n.sum(axis=0) + 0.1)).tolist()))))
     return LanguageModel(languages, table)
 

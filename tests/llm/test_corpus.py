@@ -253,6 +253,18 @@ def test_languages_of_held_out_texts(spark, small_root, data_dir):
     assert right > 0.98
 
 
+def test_rare_languages_are_learnt(spark):
+    chance = random.Random(6)
+
+    def text(letters):
+        return " ".join("".join(chance.choices(letters, k=4)) for _ in range(12))
+
+    rows = [(i, text("abcdefgh"), "common") for i in range(20_000)] + [(-i, text("stuvwxyz"), "rare") for i in range(1, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.predict(docs, language_id.fit(docs)).join(docs, "doc_id")
+    assert found.where("lang <> lang_pred").count() == 0
+
+
 def test_quality_tells_trusted_prose_from_junk(spark, data_dir):
     found = quality_model.run_quality(spark, f"{data_dir}/sf0.1")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
