@@ -111,7 +111,9 @@ def suffix_ranks(data: np.ndarray) -> np.ndarray:
 
 
 def _merged(ids: np.ndarray, starts: np.ndarray) -> pa.Table:
-    """Runs (id, start, end) of the bytes that the windows at starts cover, given in order."""
+    """Runs (id, start, end) of the bytes that the windows at starts cover, given in any order."""
+    order = np.lexsort((starts, ids))
+    ids, starts = ids[order], starts[order]
     new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + WINDOW)]) if len(ids) else np.empty(0, bool)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(ids)) - 1 if len(first) else first

@@ -121,6 +121,14 @@ def test_repeated_bytes_match_all_windows(docs, texts, monkeypatch):
         assert found == expected
 
 
+def test_repeated_bytes_of_repeated_rows(spark):
+    chance = random.Random(4)
+    first, second, own = ("".join(chance.choices("abcdefgh", k=n)) for n in (90, 80, 700))
+    rows = [(1, f"{first}-{second}"), *[(2, f"{own[:100]}{first}{own[100:]}{second}.")] * 2]
+    found = substring_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(row.n_spans, bytes(row.kept).decode()) for row in found.where("doc_id = 2").collect()] == [(2, f"{own}.")] * 2
+
+
 def test_repeated_lines(spark):
     boilerplate = "This line of boilerplate is long enough to count as a repeated run of its own."
     rows = [(1, f"a\n{boilerplate}\nb"), (2, f"c\n{boilerplate}\nd"), (3, boilerplate), (4, "a\nb"), (5, None), (6, ""), (None, boilerplate)]
