@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -121,17 +122,20 @@ def _disguised(text: str) -> bool:
 
 
 def hidden_spans(text: str, plain: list[Span]) -> list[Span]:
-    """What only the text without disguises shows, where nothing stands openly."""
+    """What only the text without disguises shows in full: no open span of its kind covers it."""
     if not _disguised(text):
         return []
     revealed, starts, ends = reveal(text)
     found = [(starts[start], kind, ends[end - 1]) for start, kind, end in plain_spans(revealed)]
     found += [(starts[m.start()], 3, ends[m.end() - 1]) for m in re.finditer(r"(?<![0-9])[0-9]{10,13}(?![0-9])", revealed)
               if _SPELLED_NUMBER.search(text, starts[m.start()], ends[m.end() - 1])]
-    taken = bytearray(len(text))
-    for start, _, end in plain:
-        taken[start:end] = b"\1" * (end - start)
-    return sorted({span for span in found if not any(taken[span[0] : span[2]])})
+    of_kind = [[span for span in plain if span[1] == kind] for kind in range(len(KINDS))]
+
+    def stands_openly(span: Span) -> bool:
+        before = bisect_right(of_kind[span[1]], span[0], key=lambda x: x[0])
+        return before > 0 and of_kind[span[1]][before - 1][2] >= span[2]
+
+    return sorted({span for span in found if not stands_openly(span)})
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

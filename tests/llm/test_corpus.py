@@ -248,6 +248,8 @@ def test_personal_data_is_found_where_it_stands():
         "write jane.doe (at) example (dot) com now": "jane.doe (at) example (dot) com",
         "é jane at example dot com": "jane at example dot com",
         "or jоe@exаmple.com": "jоe@exаmple.com",
+        "or jоe@example.com": "jоe@example.com",
+        "jane (dot) doe@example.com": "jane (dot) doe@example.com",
         "call five five five one two three four five six seven": "five five five one two three four five six seven",
     }.items():
         assert [text[a:b] for a, _, b in personal_data.hidden_spans(text, personal_data.plain_spans(text))] == [hidden]
