@@ -203,6 +203,8 @@ def run_match_winner_model(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 ROLE_CLUSTERS = 4
+#: k-means settles long before this many iterations; reaching them is an error.
+CLUSTER_ITERATIONS = 1000
 
 
 def career_profiles(w: Warehouse) -> DataFrame:
@@ -241,13 +243,15 @@ def player_role_clusters(w: Warehouse, k: int = ROLE_CLUSTERS, seed: int = 7) ->
 
     Each cluster is labelled by what its centre does most: a batting-heavy
     centre is 'batting', a bowling-heavy one 'bowling', a centre high in both
-    'all-round', and one low in both 'occasional'.
+    'all-round', and one low in both 'occasional'. Clusters that don't settle are an error.
     """
     profiles = career_profiles(w)
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50)
+    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=CLUSTER_ITERATIONS)
     fitted = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
+    if fitted.stages[-1].summary.numIter >= CLUSTER_ITERATIONS:
+        raise RuntimeError(f"The clusters have not settled after {CLUSTER_ITERATIONS} iterations")
     assigned = fitted.transform(profiles)
     centres = assigned.groupBy("cluster").agg(
         F.avg("balls_faced_per_match").alias("_bat"), F.avg("balls_bowled_per_match").alias("_bowl")

@@ -119,3 +119,9 @@ def test_net_run_rate_matches_a_brute_force(spark, odd_root):
         rate_against = bowl.runs.sum() / (bowl.legal.sum() / 6) if bowl.legal.sum() else 0.0
         assert abs(got[team]["computed_nrr"] - round(rate_for - rate_against, 3)) < 1e-9
         assert got[team]["runs_for"] == bat.runs.sum() and got[team]["runs_against"] == bowl.runs.sum()
+
+
+def test_unsettled_role_clusters_are_an_error(spark, small_root, monkeypatch):
+    monkeypatch.setattr(models, "CLUSTER_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.player_role_clusters(Warehouse.from_parquet(spark, small_root))
