@@ -59,8 +59,8 @@ def dedupe_deliveries(deliveries_raw: DataFrame) -> DataFrame:
     return distinct_rows(deliveries_raw)
 
 
-def late_deliveries(deliveries_raw: DataFrame, lookup_path: str | None = None, hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Deliveries recorded more than ``hours`` after their match's first recorded ball.
+def with_delay(deliveries_raw: DataFrame, columns: list[str], lookup_path: str | None = None) -> DataFrame:
+    """The named columns of deliveries with a match, with first_recorded_at and delay_micros.
 
     The first-ball time is one row per match; it is joined back to the rows
     instead of a window over each match, so a huge match never lands in one
@@ -71,12 +71,17 @@ def late_deliveries(deliveries_raw: DataFrame, lookup_path: str | None = None, h
     first = keyed.groupBy("match_id").agg(F.min("recorded_at").alias("first_recorded_at"))
     if lookup_path is not None:
         first = materialized_lookup(first, lookup_path)
-    joined = keyed.select("match_id", "innings", "ball", "recorded_at").join(first, "match_id")
-    delay_micros = F.unix_micros("recorded_at") - F.unix_micros("first_recorded_at")
-    late = joined.filter(delay_micros > F.lit(hours * 3600 * 1_000_000))
+    delay = F.unix_micros("recorded_at") - F.unix_micros("first_recorded_at")
+    return keyed.select(*columns).join(first, "match_id").withColumn("delay_micros", delay)
+
+
+def late_deliveries(deliveries_raw: DataFrame, lookup_path: str | None = None, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Deliveries recorded more than ``hours`` after their match's first recorded ball."""
+    joined = with_delay(deliveries_raw, ["match_id", "innings", "ball", "recorded_at"], lookup_path)
+    late = joined.filter(F.col("delay_micros") > F.lit(hours * 3600 * 1_000_000))
     return late.select(
         "match_id", "innings", "ball", "recorded_at", "first_recorded_at",
-        F.floor(delay_micros / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
+        F.floor(F.col("delay_micros") / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
     )
 
 

@@ -43,6 +43,7 @@ from crease.sources.raw import (
     read_csv_text,
     read_json_array,
     read_parquet_table,
+    read_table,
     try_read,
 )
 from crease.sources.scratch import new_run_folder
@@ -92,6 +93,12 @@ class RawTables:
             stadiums=stadiums,
         )
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str, tables: dict[str, str], stadium_file: str) -> RawTables:
+        """Catalog tables for deliveries, matches and standings, and a JSON array of stadium records."""
+        inputs = {name: read_table(spark, database, table) for name, table in tables.items()}
+        return cls(stadiums=try_read(read_json_array, spark, stadium_file), **inputs)
+
 
 # --------------------------------------------------------------------------
 # Typed inputs
@@ -303,7 +310,9 @@ def bowling_stats(
 _MEASURES = ["runs_scored", "balls_faced", "fours", "sixes", "balls_bowled", "extras", "runs_given", "wickets"]
 
 
-def figures_by_side(deliveries: DataFrame, by: tuple[str, ...] = (), wicket_types=BOWLER_WICKET_TYPES) -> DataFrame:
+def figures_by_side(
+    deliveries: DataFrame, by: tuple[str, ...] = (), wicket_types=BOWLER_WICKET_TYPES, with_partners: bool = False
+) -> DataFrame:
     """Batting and bowling figures per (match_id, player_name) in one pass over deliveries.
 
     Every delivery is stacked as a batting entry (its striker) and a bowling
@@ -314,28 +323,27 @@ def figures_by_side(deliveries: DataFrame, by: tuple[str, ...] = (), wicket_type
     full outer join on the two keys would. ``by`` adds leading grouping
     columns (a batch number, for instance). Measures of the missing side are
     NULL; ``batted`` and ``bowled`` say which sides occurred.
+
+    ``with_partners`` also enters each non-striker, without figures, and adds
+    ``team``, the smallest team the name appeared for.
     """
-    entries = deliveries.select(
-        *by,
-        "match_id",
-        "runs_off_bat",
-        "extras",
-        "wicket_type",
-        F.inline(
-            F.array(
-                F.struct(F.col("striker").alias("player_name"), F.lit(True).alias("_bat")),
-                F.struct(F.col("bowler").alias("player_name"), F.lit(False).alias("_bat")),
-            )
-        ),
-    )
+    people = [
+        F.struct(F.col("striker").alias("player_name"), F.lit(True).alias("_bat"), F.col("batting_team").alias("_team")),
+        F.struct(F.col("bowler").alias("player_name"), F.lit(False).alias("_bat"), F.col("bowling_team").alias("_team")),
+    ]
+    if with_partners:
+        people.append(F.struct(F.col("non_striker").alias("player_name"), F.lit(None).cast("boolean").alias("_bat"), F.col("batting_team").alias("_team")))
+    entries = deliveries.select(*by, "match_id", "runs_off_bat", "extras", "wicket_type", F.inline(F.array(*people)))
     bat, bowl = F.col("_bat"), ~F.col("_bat")
     keyed = F.col("match_id").isNotNull()
     runs = F.col("runs_off_bat")
     side = (
         F.when(keyed & F.col("player_name").isNotNull(), F.lit("both"))
         .when(bat, F.lit("bat"))
-        .otherwise(F.lit("bowl"))
+        .when(bowl, F.lit("bowl"))
+        .otherwise(F.lit("partner"))
     )
+    team = [F.min("_team").alias("team")] if with_partners else []
     return entries.groupBy(*by, "match_id", "player_name", side.alias("side")).agg(
         F.sum(F.when(bat, runs)).cast("bigint").alias("runs_scored"),
         F.count_if(bat & keyed).alias("balls_faced"),
@@ -347,6 +355,7 @@ def figures_by_side(deliveries: DataFrame, by: tuple[str, ...] = (), wicket_type
         F.count_if(bowl & F.col("wicket_type").isin(*wicket_types)).alias("wickets"),
         F.max(bat).alias("batted"),
         F.max(bowl).alias("bowled"),
+        *team,
     )
 
 

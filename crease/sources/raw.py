@@ -60,12 +60,34 @@ def read_csv_text(spark: SparkSession, path: str, keep_exact: bool = True) -> Da
 
     With ``keep_exact`` the reader uses the same options the warehouse writer
     uses, so spaces, '' and NULL survive a write/read round trip. Landing
-    files from outside sources are read with ``keep_exact=False``: an empty
-    cell is then NULL, as most feeds mean it.
+    files from outside sources are read with ``keep_exact=False`` (see
+    ``landed_csv_options``).
     """
     if keep_exact:
         return unescape_text(spark.read.options(**CSV_TEXT_OPTIONS).csv(path))
-    return spark.read.options(header="true", escape='"').csv(path)
+    return spark.read.options(**landed_csv_options(spark, path)).csv(path)
+
+
+def landed_csv_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Reader options for a CSV file from outside: quotes doubled in quotes, an empty cell is NULL.
+
+    A value in quotes may hold line breaks. Such a file can't be cut into parts at any line, so
+    one task has to read it. A line with an odd number of quotes shows that a record goes on in
+    the next line; files without one are read in parallel parts, which gives the same rows.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+    return {"header": "true", "escape": '"', "multiLine": str(broken).lower()}
+
+
+def declare_landed_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Enter a landed CSV file in the catalog, with its header's columns, all as text.
+
+    The table only refers to the file; dropping it leaves the file alone.
+    """
+    options = landed_csv_options(spark, path)
+    schema = spark.read.options(**options).csv(path).schema
+    spark.catalog.createTable(f"`{database}`.`{table}`", path=path, source="csv", schema=schema, **options)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str = STADIUM_JSON_SCHEMA) -> DataFrame:

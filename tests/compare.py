@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("deliveries_raw", "matches_raw", "standings_raw", "stadiums_raw", "landing_objects")
+RAW_TABLES = ("deliveries_raw", "matches_raw", "standings_raw", "stadiums_raw", "landing_objects", "build_log", "past_matches_raw")
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
