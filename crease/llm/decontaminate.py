@@ -22,7 +22,8 @@ WORDS_PER_HIT = 20
 #: Fingerprints of the benchmark that are broadcast at most (16 bytes each); more are shuffled.
 BROADCAST_ROWS = 500_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Digits, letters and non-ASCII characters, the most frequent first, which makes the search faster.
+_WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -30,6 +31,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
 
 
+def _folded(text: Column) -> Column:
+    """Lower case that doesn't depend on where a letter stands: a final sigma is written as any other."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _gram_hashes(words: Column, size: int) -> Column:
     """Hashes of each `size` words in a row, an empty array if there are fewer."""
     return F.transform(
@@ -69,13 +75,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     short = [row[0] for row in items.where(F.size("words") < WINDOW_WORDS).select(F.size("words")).distinct().collect()]
 
     long_items = items.where(F.size("words") >= WINDOW_WORDS)
-    known = store(_fingerprints(long_items.withColumn("words", F.transform("words", F.lower))).select("print").distinct(), "benchmark-prints")
+    known = store(_fingerprints(long_items.withColumn("words", F.transform("words", _folded))).select("print").distinct(), "benchmark-prints")
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
-    lowered = texts.select("id", _words(F.lower("text")).alias("words"))
+    lowered = texts.select("id", _words(_folded(F.col("text"))).alias("words"))
     candidates = _fingerprints(lowered).join(known, "print").select("id").distinct()
     for size in short:
-        grams = items.where(F.size("words") == size).select(F.xxhash64(*[F.lower(F.get("words", F.lit(k))) for k in range(size)]).alias("print"))
+        grams = items.where(F.size("words") == size).select(F.xxhash64(*[_folded(F.get("words", F.lit(k))) for k in range(size)]).alias("print"))
         found = lowered.select("id", F.explode(F.array_distinct(_gram_hashes(F.col("words"), size))).alias("print"))
         candidates = candidates.union(found.join(grams.distinct(), "print").select("id")).distinct()
     candidates = store(candidates, "contamination-candidates")
