@@ -28,6 +28,21 @@ def supply_package(spark: SparkSession) -> None:
         _supplied.add(application)
 
 
+_kept: dict = {}
+
+
+def kept_in_worker(key: object, make: Callable | None = None) -> object:
+    """What make() gave for key, kept by this Python worker between tasks.
+
+    Only one object is kept: asking for another drops it first, so that the memories of several
+    operators never add up in a worker that serves one after the other.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make() if make else None
+    return _kept[key]
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Run a function of this package over the Arrow batches of every partition of df."""
     supply_package(df.sparkSession)
@@ -45,22 +60,37 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of docs whose id is in the column _wanted of ids, which holds each id once.
+def marked_rows(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """docs with a column _marked: true for every id in the column _wanted of ids and for few others.
 
-    The ids grow with docs, so they are not broadcast. A bitmap of their hashes is, which has a
-    fixed size and first drops nearly all other rows where they are read. An inner join keeps
-    this order; the optimizer would move a semi join in front of the bitmap.
+    The ids grow with docs, so they are not broadcast. A bitmap of their hashes is, which has a fixed size.
     """
     slot = F.pmod(F.xxhash64(F.col("_wanted")), F.lit(MARKS))
     marks = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
     own = F.pmod(F.xxhash64(F.col(id_column)), F.lit(MARKS))
     place = F.bitmap_bit_position(own)
     byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    likely = docs.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    found = docs.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_bucket"), "left")
+    return found.withColumn("_marked", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))).drop("_bucket", "_bits")
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows of docs whose id is in the column _wanted of ids, which holds each id once.
+
+    Nearly all other rows are dropped where they are read (see marked_rows). An inner join keeps
+    this order; the optimizer would move a semi join in front of the bitmap.
+    """
+    likely = marked_rows(docs, ids, id_column).where("_marked")
     return likely.join(ids.hint("merge"), F.col(id_column) == F.col("_wanted")).select(docs.columns)
 
 
+def rows_without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows of docs whose id is null or not in the column _wanted of ids; the others are shuffled, these hardly."""
+    marked = marked_rows(docs, ids, id_column)
+    doubtful = marked.where("_marked").join(ids, F.col(id_column) == F.col("_wanted"), "left").where(F.col("_wanted").isNull())
+    return marked.where("NOT _marked").select(docs.columns).union(doubtful.select(docs.columns))
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
     return tuple(row)

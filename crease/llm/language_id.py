@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.llm.common import map_batches, store
+from crease.llm.common import kept_in_worker, map_batches, store
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -152,6 +152,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker("language identification")  # what other operators kept goes
         scorer = _Scorer(shared.value)
         for batch in batches:
             found = [scorer.predict(text.as_py()) for text in batch.column(1)]

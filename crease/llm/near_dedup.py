@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.common import connected_components, map_batches, rows_with_ids, store
+from crease.llm.common import connected_components, kept_in_worker, map_batches, rows_with_ids, store
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -48,9 +48,6 @@ class _WordHashes(dict):
         return value
 
 
-_word_hashes = _WordHashes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
@@ -65,9 +62,10 @@ def shingle_set(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(_word_hashes) > REMEMBERED_WORDS:
-        _word_hashes.clear()
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    known = kept_in_worker("word hashes", _WordHashes)
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
     n = len(words) - width + 1
     total = np.full(n, width, np.uint64)

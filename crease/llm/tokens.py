@@ -9,6 +9,8 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
+from crease.llm.common import kept_in_worker
+
 #: Distinct words whose tokens a worker remembers; beyond it, it starts anew.
 REMEMBERED_WORDS = 700_000
 #: White space other than space and line break; texts with it are encoded as a whole.
@@ -29,16 +31,14 @@ def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
 class WordwiseEncoder:
     """Encodes texts word by word, remembering each word's tokens.
 
-    Gives the ids of encode(text, add_special_tokens=False), with strings of special tokens
-    read as ordinary text. Holds for tokenizers that split at white space before they merge,
+    Gives the ids of encode(text, add_special_tokens=False). Texts that hold the string of a
+    special token are encoded as a whole, as it changes how the text around it is split. Holds for tokenizers that split at white space before they merge,
     as byte-level and word-level BPE do.
     """
 
     def __init__(self, definition: str) -> None:
         self.whole = Tokenizer.from_str(definition)
-        self.whole.encode_special_tokens = True
-        self.joined = Tokenizer.from_str(definition)
-        special = self.joined.get_added_tokens_decoder()
+        special = self.whole.get_added_tokens_decoder()
         self.mark_id, self.mark = next((i, token.content) for i, token in special.items() if token.special)
         self.special = [token.content for token in special.values()]
         self.drops_spaces = not self.whole.encode(" \n", add_special_tokens=False).ids
@@ -49,13 +49,9 @@ class WordwiseEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many at a time with a special token between them."""
-        plain, text = words, "\n".join(words)
-        if any(token in text for token in self.special):
-            plain = [word for word in words if not any(token in word for token in self.special)]
-            self.known.update((word, self._encode_whole(word)) for word in set(words).difference(plain))
-        for i in range(0, len(plain), 100):
-            some = plain[i : i + 100]
-            ids = _ids(self.joined, self.mark.join(some))
+        for i in range(0, len(words), 100):
+            some = words[i : i + 100]
+            ids = _ids(self.whole, self.mark.join(some))
             cuts = (np.flatnonzero(ids == self.mark_id) * 4).tolist()
             raw = ids.tobytes()
             self.known.update(zip(some, [raw[a:b] for a, b in zip([0, *(cut + 4 for cut in cuts)], [*cuts, len(raw)])]))
@@ -64,6 +60,8 @@ class WordwiseEncoder:
         """The ids of a text as little-endian unsigned 32-bit integers; of null, none."""
         if not text:
             return b""
+        if any(map(text.__contains__, self.special)):
+            return self._encode_whole(text)
         if self.drops_spaces:
             words = text.replace("\n", " ").split(" ")
         elif any(space in text for space in (_ODD_SPACE[:8] if text.isascii() else _ODD_SPACE)):
@@ -79,13 +77,6 @@ class WordwiseEncoder:
             return b"".join(map(self.known.__getitem__, words))
 
 
-_encoders: dict[int, WordwiseEncoder] = {}
-
-
 def shared_encoder(definition: str) -> WordwiseEncoder:
     """This worker's encoder for a tokenizer definition; one is kept between tasks."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordwiseEncoder(definition)
-    return _encoders[key]
+    return kept_in_worker(("encoder", hash(definition)), lambda: WordwiseEncoder(definition))
