@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.llm.common import store
+from crease.llm.common import marked_rows, store
 
 #: Runs of this length never recur by chance; shorter ones are tested. Each line counts its line break.
 MIN_CHARACTERS = 60
@@ -136,15 +136,18 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("line", "n_lines"))).alias("runs"))
 
 
-def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_characters: int = MIN_CHARACTERS) -> DataFrame:
-    """docs without the lines that repeat earlier ones, plus the column n_removed_lines.
+def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_characters: int = MIN_CHARACTERS,
+                          count_column: str = "n_removed_lines") -> DataFrame:
+    """docs without the lines that repeat earlier ones, plus count_column, the number of these lines.
 
     Documents that lose every line are left out; a null text stays null, an empty one empty.
     All other columns and rows stay as they are, whatever their names.
     """
     runs = store(repeated_runs(docs, id_column, text_column, min_characters), "line-runs")
     runs = runs.select(F.col("id").alias("_run_id"), F.col("runs").alias("_runs"))
-    found = docs.join(runs, docs[id_column] == runs["_run_id"], "left")
+    marked = marked_rows(docs, runs.select(F.col("_run_id").alias("_wanted")), id_column)
+    unchanged = marked.where("NOT _marked").select(*docs.columns).withColumn(count_column, F.lit(0))
+    found = marked.where("_marked").drop("_marked").join(runs, F.col(id_column) == F.col("_run_id"), "left")
     lines, copies = F.split(text_column, "\n"), F.col("_runs")
 
     def kept_before(run: Column, i: Column) -> Column:
@@ -156,9 +159,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     tail = F.slice(lines, last["line"] + last["n_lines"] + 1, F.size(lines))
     kept = F.concat(F.flatten(F.transform(copies, kept_before)), tail)
     removed = F.aggregate(copies, F.lit(0), lambda n, run: n + run["n_lines"])
-    found = found.withColumn("n_removed_lines", F.coalesce(removed, F.lit(0)))
-    found = found.where(F.col("_runs").isNull() | (F.col("n_removed_lines") < F.size(lines)))
-    return found.withColumn(text_column, F.when(copies.isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))).drop("_run_id", "_runs")
+    found = found.withColumn(count_column, F.coalesce(removed, F.lit(0)))
+    found = found.where(F.col("_runs").isNull() | (F.col(count_column) < F.size(lines)))
+    found = found.withColumn(text_column, F.when(copies.isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n")))
+    return unchanged.unionByName(found.drop("_run_id", "_runs"))
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
