@@ -46,7 +46,7 @@ def test_random_words_equal_the_library(definition, monkeypatch):
 
 def test_most_guesses_of_real_words_hold(definition):
     codec, merged = PairCodec(definition), []
-    codec._merge = lambda word, merge=codec._merge: merged.append(word) or merge(word)
+    codec._merge_all = lambda words, merge=codec._merge_all: merged.extend(words) or merge(words)
     codec.encode(["the quick brown fox jumps over the lazy dog while everybody watches from the other side of the river"])
     assert len(merged) <= 2
 

@@ -197,7 +197,7 @@ def test_embedding_groups(spark):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_equal_those_of_whole_texts(spark, texts, name):
-    more = ["a  b", " lead", "tab\t x \n\n y", "nb\xa0 sp", "it's 12,345!", "é ́x", "İ ẞ", "a\x1c b", "end \n"]
+    more = ["a  b", " lead", "tab\t x \n\n y", "nb\xa0 sp", "it's 12,345!", "é ́x", "İ ẞ", "a\x1c b", "end \n", "a  <|endoftext|> b<|endoftext|>c", "<|endoftext|>"]
     every = {i: text or "" for i, text in enumerate([*texts.values(), *more])}
     path = f"{spark.sparkContext.getCheckpointDir()}/tokens-{name}"
     token_files.write_token_files(spark.createDataFrame(list(every.items()), "doc_id long, text string"), tokenizer_file(name), 2, path)
@@ -290,6 +290,8 @@ def test_rows_with_ids(spark, monkeypatch):
         monkeypatch.setattr(common, "MARKS", marks)
         found = common.rows_with_ids(docs, ids)
         assert sorted(row.doc_id for row in found.collect()) == list(range(0, 3000, 3))
+        others = common.rows_without_ids(docs, ids).collect()
+        assert {row.doc_id for row in others} == {None, *range(3000)} - {7, *range(0, 3000, 3)} and len(others) == 2000
 
 
 def test_probabilities_add_up():
