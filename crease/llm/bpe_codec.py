@@ -12,7 +12,6 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.common import map_batches
+from crease.llm.common import kept_in_worker, map_batches
 from crease.llm.tokens import tokenizer_file
 
 #: Characters of remembered words; beyond them a worker starts anew.
-REMEMBERED_CHARACTERS = 8_000_000
+REMEMBERED_CHARACTERS = 7_000_000
+#: Failing words of more characters are merged one by one, as they need many rounds.
+LONG_WORD = 100
 #: Documents that a worker encodes before it hands them on.
 _ROWS = 500
 
@@ -58,7 +59,7 @@ class PairCodec:
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         left, right = (np.array([self.ids[pair[side]] for pair in merges], np.int64) for side in (0, 1))
         made = np.array([self.ids[a + b] for a, b in merges], np.int64)
-        self.size, self.ranks = size, dict(zip((left * size + right).tolist(), zip(range(len(made)), made.tolist())))
+        self.size, self.made, self.ranks = size, made, dict(zip((left * size + right).tolist(), zip(range(len(made)), made.tolist())))
         order = np.argsort(left * size + right)
         self.pairs, self.pair_ranks = (left * size + right)[order], order
         #: For each token the merge that makes it (-1: none) and its two parts.
@@ -121,7 +122,7 @@ class PairCodec:
         return found
 
     def _merge(self, word: str) -> list[int]:
-        """The tokens of a word by merging neighbours in order of the merges."""
+        """The tokens of one long word by merging neighbours in order of the merges."""
         tokens = [self.ids[letter] for letter in word[:-1]] + [self.ids[word[-1] + self.end]]
         after, before = [*range(1, len(tokens)), -1], list(range(-1, len(tokens) - 1))
         waiting: list[tuple[int, int, int, int]] = []
@@ -146,6 +147,35 @@ class PairCodec:
                 offer(before[i], i)
         return [token for token in tokens if token >= 0]
 
+    def _merge_all(self, words: list[str]) -> list[list[int]]:
+        """The tokens of many words: in each round every word makes its first merge wherever it fits."""
+        letters = [[*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.end]] for word in words]
+        owner = np.repeat(np.arange(len(words)), [len(found) for found in letters])
+        tokens = np.array([token for found in letters for token in found], np.int64)
+        none, finished = len(self.pairs), []
+        rank = np.append(self._pair_rank(tokens[:-1], tokens[1:]), none)
+        rank[:-1][owner[:-1] != owner[1:]] = none
+        while len(tokens):
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            first = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(owner))))
+            done = first == none
+            finished.append((owner[done], tokens[done]))
+            owner, tokens, rank, first = owner[~done], tokens[~done], rank[~done], first[~done]
+            hit = rank == first
+            # In a run of equal pairs that overlap, every second one merges, from the left.
+            place = np.arange(len(hit))
+            hit &= (place - np.maximum.accumulate(np.where(hit, -1, place))) % 2 == 1
+            tokens[hit] = self.made[rank[hit]]
+            keep = np.append(True, ~hit)[:-1]
+            owner, tokens, rank, hit = owner[keep], tokens[keep], rank[keep], hit[keep]
+            at = np.flatnonzero(hit | np.append(hit[1:], False))
+            after = np.minimum(at + 1, len(tokens) - 1)
+            rank[at] = np.where((owner[after] == owner[at]) & (after > at), self._pair_rank(tokens[at], tokens[after]), none)
+        owner, tokens = (np.concatenate(column) for column in zip(*finished))
+        order = np.argsort(owner, kind="stable")
+        ends = np.cumsum(np.bincount(owner, minlength=len(words)))[:-1]
+        return [found.tolist() for found in np.split(tokens[order], ends)]
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The tokens of each word: guessed, checked all at once, and merged only if wrong."""
         guesses = [self._guess(word) for word in words]
@@ -156,7 +186,11 @@ class PairCodec:
         seam[ends - 1] = False
         first = np.flatnonzero(seam)
         wrong[first] |= ~self._stay_apart(tokens[first], tokens[first + 1])
-        for i in np.unique(np.searchsorted(ends, np.flatnonzero(wrong), side="right")).tolist():
+        failed = np.unique(np.searchsorted(ends, np.flatnonzero(wrong), side="right")).tolist()
+        short = [i for i in failed if len(words[i]) <= LONG_WORD]
+        for i, merged in zip(short, self._merge_all([words[i] for i in short]) if short else ()):
+            guesses[i] = merged
+        for i in set(failed).difference(short):
             guesses[i] = self._merge(words[i])
         return guesses
 
@@ -199,11 +233,6 @@ class PairCodec:
         return [b"".join(map(self.known.__getitem__, found)) for found in pieces]
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> PairCodec:
-    return PairCodec(definition)
-
-
 def encode_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, tokens) for every whole text, tokens being an array of ids; a null text has none.
 
@@ -213,7 +242,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(definition.value)
+        codec = kept_in_worker(("codec", hash(definition.value)), lambda: PairCodec(definition.value))
         for whole in batches:
             for first in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(first, _ROWS)
@@ -240,10 +269,13 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id",
         tokens = np.full(max(names.values()) + 1, "", object)
         tokens[list(names.values())] = list(names)
         vocabulary = pa.array(tokens, pa.string())
-        for batch in batches:
-            lists = batch.column(1)
-            words = pa.ListArray.from_arrays(lists.offsets, vocabulary.take(lists.values))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pc.binary_join(words, " ")], ["id", "tokens", "text"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(first, _ROWS)
+                lists = batch.column(1)
+                lengths = np.append(0, pc.list_value_length(lists).to_numpy(zero_copy_only=False).cumsum())
+                words = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), vocabulary.take(lists.flatten()))
+                yield pa.RecordBatch.from_arrays([batch.column(0), lists, pc.binary_join(words, " ")], ["id", "tokens", "text"])
 
     kind = encoded.schema[id_column].dataType.simpleString()
     chosen = encoded.select(id_column, F.coalesce(tokens_column, F.array().cast("array<int>")))
