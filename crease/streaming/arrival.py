@@ -41,6 +41,8 @@ def start_arrival_trigger(
     is recorded in ``out-starts`` before the call. If the driver stops before
     the epoch is committed, the retried epoch finds the record and calls
     ``on_resume`` instead, which should finish what the first call began.
+    Without ``on_resume`` it calls ``on_complete`` again, so no start is lost;
+    a build replaces its own output, so starting it anew does no harm.
     """
     required = list(required)
     spark = listing_stream.sparkSession
@@ -59,9 +61,8 @@ def start_arrival_trigger(
         batches = spark.read.parquet(path).select("prefix")
         started = try_read(spark.read.schema("prefix string").parquet, starts)
         if started is not None:
-            if on_resume is not None:
-                for row in batches.join(started, "prefix", "left_semi").toLocalIterator():
-                    on_resume(row["prefix"])
+            for row in batches.join(started, "prefix", "left_semi").toLocalIterator():
+                (on_resume or on_complete)(row["prefix"])
             batches = batches.join(started, "prefix", "left_anti")
         for row in batches.toLocalIterator():
             spark.createDataFrame([(row["prefix"],)], "prefix string").write.mode("append").parquet(starts)
