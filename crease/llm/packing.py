@@ -4,7 +4,8 @@ A configuration says how many pieces of each length share a sequence. The linear
 all configurations needs only the histogram of lengths, which the sequence size bounds. It is
 solved by multiplicative weights: each step prices the lengths by how far they lag behind and
 adds the configuration of the highest price, found by a knapsack dynamic program. The rounded
-configurations take most pieces; the few left over are filled in, longest first.
+configurations take most pieces; those left over are filled in, longest first. Of several
+roundings the one with the fewest sequences is used.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from crease.llm.tokens import shared_encoder, tokenizer_file
 SEQUENCE_TOKENS = 2048
 #: Configurations that the linear program's solution is made of, at most.
 STEPS = 400
-#: Share of the linear program's solution that is used as it is; filling in needs some choice.
-ROUNDED_SHARE = 0.8
+#: Shares of the linear program's solution that are tried as they are; filling in needs some choice.
+ROUNDED_SHARES = (0.9, 0.8, 0.5, 0.0)
 _ROWS = 500
 
 Configuration = dict[int, int]
@@ -72,32 +73,36 @@ def _fill(left: dict[int, int], size: int) -> Iterator[tuple[Configuration, int]
 
 def plan_sequences(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[Configuration, int]]:
     """Configurations and how often each is used, holding every piece of the histogram once."""
-    left = {length: n for length, n in histogram.items() if n}
-    plan: list[tuple[Configuration, int]] = []
-    if size in left:
-        plan.append(({size: 1}, left.pop(size)))
-    if left:
-        lengths = np.array(sorted(left))
-        wanted = np.array([left[length] for length in lengths.tolist()], float)
-        packed, uses = np.zeros(len(lengths)), []
-        for _ in range(STEPS):
-            lag = packed / wanted
-            prices = np.exp(-8 * (lag - lag.min()) / max(lag.mean(), 1e-9)) / wanted if packed.any() else lengths / size
-            found = _dearest(prices, lengths, size)
-            at = np.searchsorted(lengths, list(found))
-            n = np.fromiter(found.values(), float)
-            amount = (wanted[at] / n).min()
-            packed[at] += amount * n
-            uses.append((found, amount))
-        scale = ROUNDED_SHARE / max(1e-9, float(np.median(packed / wanted)))
-        for found, amount in sorted(uses, key=lambda use: -sum(length * n for length, n in use[0].items())):
-            repeats = min(int(amount * scale), *(left[length] // n for length, n in found.items()))
+    pieces = {length: n for length, n in histogram.items() if n}
+    full = [({size: 1}, pieces.pop(size))] if size in pieces else []
+    if not pieces:
+        return full
+    lengths = np.array(sorted(pieces))
+    wanted = np.array([pieces[length] for length in lengths.tolist()], float)
+    packed, uses = np.zeros(len(lengths)), []
+    for _ in range(STEPS):
+        lag = packed / wanted
+        prices = np.exp(-8 * (lag - lag.min()) / max(lag.mean(), 1e-9)) / wanted if packed.any() else lengths / size
+        found = _dearest(prices, lengths, size)
+        at = np.searchsorted(lengths, list(found))
+        n = np.fromiter(found.values(), float)
+        amount = (wanted[at] / n).min()
+        packed[at] += amount * n
+        uses.append((found, amount))
+    uses.sort(key=lambda use: -sum(length * n for length, n in use[0].items()))
+    middle = max(1e-9, float(np.median(packed / wanted)))
+
+    def rounded(share: float) -> list[tuple[Configuration, int]]:
+        left, plan = dict(pieces), []
+        for found, amount in uses:
+            repeats = min(int(amount * share / middle), *(left[length] // n for length, n in found.items()))
             if repeats:
                 plan.append((found, repeats))
                 for length, n in found.items():
                     left[length] -= n * repeats
-        plan += _fill(left, size)
-    return plan
+        return plan + list(_fill(left, size))
+
+    return full + min(map(rounded, ROUNDED_SHARES), key=lambda plan: sum(repeats for _, repeats in plan))
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

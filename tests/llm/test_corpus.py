@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 import zlib
+from bisect import bisect_left, insort
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -226,6 +228,17 @@ def test_packed_pieces_fill_sequences(docs, texts):
     assert len(sequences) <= sum(row.length for row in pieces) // 2048 + 2
 
 
+@pytest.mark.parametrize("least,most", [(1, 2048), (500, 800), (1, 300)])
+def test_plan_is_no_longer_than_best_fit(least, most):
+    lengths = np.random.default_rng(9).integers(least, most + 1, 20_000).tolist()
+    rooms: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(rooms, length)
+        room = rooms.pop(at) if at < len(rooms) else 2048
+        insort(rooms, room - length)
+    assert sum(repeats for _, repeats in packing.plan_sequences(Counter(lengths))) <= len(rooms)
+
+
 def test_plan_holds_every_piece_once():
     histogram = {2048: 3, 1500: 10, 548: 9, 700: 31, 1: 4, 1023: 2}
     held = dict.fromkeys(histogram, 0)
