@@ -27,14 +27,14 @@ _PAIRS = 50_000
 
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector's bytes and their digest; null if it can't be compared."""
+    """Each vector's bytes and a digest of them and the label; null if it can't be compared."""
     for batch in batches:
         vectors, digests = [], []
         for vector, label in zip(batch.column(1), batch.column(2)):
             values = np.array(vector.as_py() or [0], float) if vector.is_valid and label.is_valid else np.zeros(1)
             good = bool(np.isfinite(values).all() and values.any())
             vectors.append((values + 0.0).tobytes() if good else None)
-            digests.append(blake2b(vectors[-1], digest_size=16).digest() if good else None)
+            digests.append(blake2b(vectors[-1] + label.as_py().encode(), digest_size=16, salt=len(vectors[-1]).to_bytes(8)).digest() if good else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array(vectors, pa.binary()), pa.array(digests, pa.binary())], ["id", "label", "vector", "digest"]
         )
@@ -62,11 +62,12 @@ def similar_pairs(x: np.ndarray, y: np.ndarray, least: float) -> Iterator[tuple[
 
 def _tile(least: float):
     def links(table: pa.Table) -> pa.Table:
-        ids, blocks, sizes = (table.column(name).to_numpy() for name in ("id", "block", "size"))
+        table = table.sort_by([("rep", "ascending"), ("digest", "ascending")])
+        ids, blocks, sizes = (table.column(name).to_numpy() for name in ("rep", "block", "size"))
         vectors = np.frombuffer(b"".join(table.column("vector").to_pylist())).reshape(len(ids), -1)
         rows = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
         tile_of_one = table.column("i")[0] == table.column("j")[0]
-        count, root, pairs = np.zeros(len(ids), np.int64), ids.copy(), []
+        count, root, pairs = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
         if tile_of_one or len(rows) == 2:
             left, right = rows[0], rows[-1]
             for p, q in similar_pairs(vectors[left], vectors[right], least):
@@ -84,7 +85,8 @@ def _tile(least: float):
                 np.minimum.at(root, b, root[a])
             changed = bool((before != root).any())
         found = np.flatnonzero(count)
-        return pa.table({"a": ids[found], "b": root[found], "n": count[found]})
+        nodes = pa.StructArray.from_arrays([pa.array(ids), table.column("digest").combine_chunks()], ["rep", "digest"])
+        return pa.table({"a": nodes.take(pa.array(found)), "b": nodes.take(pa.array(root[found])), "n": count[found]})
 
     return links
 
@@ -101,22 +103,22 @@ def near_duplicate_vectors(table: DataFrame, id_column: str = "vec_id", vector_c
     """
     rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), F.col(label_column).cast("string").alias("label"))
     rows = store(map_batches(rows, _usable, "id long, label string, vector binary, digest binary"), "vectors")
-    same = ["label", "digest"]
     known = rows.where("digest is not null and id is not null")
-    classes = store(known.groupBy(*same).agg(F.min("id").alias("rep"), F.count("*").alias("size")), "equal-vectors")
-    vectors = known.join(classes, (known["id"] == classes["rep"]) & (known["digest"] == classes["digest"]) & (known["label"] == classes["label"]), "inner")
-    vectors = vectors.select(known["id"], known["label"], "size", "vector", F.length("vector").alias("width")).dropDuplicates(["id", "label"])
+    # Equal vectors of a label are one node, named by its smallest id and the digest: an id may repeat with another vector.
+    classes = store(known.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("size")), "equal-vectors")
+    vectors = known.join(classes, "digest").where("id = rep").dropDuplicates(["digest"]).withColumn("width", F.length("vector"))
     blocks = vectors.groupBy("label", "width").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = vectors.join(blocks, ["label", "width"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = vectors.join(blocks, ["label", "width"]).withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.select("label", "width", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block", "size", "vector")
-    links = store(dealt.groupBy("label", "width", "i", "j").applyInArrow(_tile(min_cosine), "a long, b long, n long"), "vector-links")
-
-    components = store(connected_components(links), "vector-components")
-    counts = links.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
-    found = classes.join(counts, "rep", "left").join(components.withColumnRenamed("node", "rep"), "rep", "left")
-    found = found.select(*same, (F.col("size") - 1 + F.coalesce("n", F.lit(0))).alias("n"), F.coalesce("component", "rep").alias("group"))
-    found = rows.select("id", *same).join(store(found, "vector-groups"), same, "left")
+    dealt = dealt.select("label", "width", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "rep", "digest", "block", "size", "vector")
+    node = "struct<rep: long, digest: binary>"
+    links = store(dealt.groupBy("label", "width", "i", "j").applyInArrow(_tile(min_cosine), f"a {node}, b {node}, n long"), "vector-links")
+
+    components = store(connected_components(links), "vector-components").select("node.digest", F.col("component.rep").alias("group"))
+    counts = links.groupBy("a.digest").agg(F.sum("n").alias("n"))
+    found = classes.join(counts, "digest", "left").join(components, "digest", "left")
+    found = found.select("digest", (F.col("size") - 1 + F.coalesce("n", F.lit(0))).alias("n"), F.coalesce("group", "rep").alias("group"))
+    found = rows.select("id", "digest").join(store(found, "vector-groups"), "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("group", "id"))
     return found.select(
         F.col("id").alias(id_column),
