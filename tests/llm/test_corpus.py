@@ -197,6 +197,13 @@ def test_embedding_groups(spark):
     assert {row[0]: tuple(row)[1:] for row in embedding_dedup.near_duplicate_vectors(table).collect()} == expected
 
 
+def test_repeated_vector_ids(spark):
+    near, far = [1.0, 0.01], [0.0, 1.0]
+    rows = [(1, [1.0, 0.0], 0), (5, near, 0), (5, far, 0), (6, [0.01, 1.0], 0), (1, far, 1), (7, [0.0, 2.0], 1), (8, far, 1), (8, far, 1)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted(tuple(row)[:3] for row in found.collect()) == [(1, 1, 1), (1, 3, 1), (5, 1, 1), (5, 1, 5), (6, 1, 5), (7, 3, 1), (8, 3, 1), (8, 3, 1)]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_equal_those_of_whole_texts(spark, texts, name):
     more = ["a  b", " lead", "tab\t x \n\n y", "nb\xa0 sp", "it's 12,345!", "é ́x", "İ ẞ", "a\x1c b", "end \n", "a  <|endoftext|> b<|endoftext|>c", "<|endoftext|>"]
@@ -307,9 +314,50 @@ def test_rows_with_ids(spark, monkeypatch):
         assert {row.doc_id for row in others} == {None, *range(3000)} - {7, *range(0, 3000, 3)} and len(others) == 2000
 
 
-def test_probabilities_add_up():
-    counts = np.random.default_rng(1).poisson(0.01, 64**4).astype(np.int32)
-    assert np.allclose(np.exp(quality_model.kneser_ney(counts)).reshape(-1, 64).sum(axis=1), 1, atol=1e-4)
+def _word_chances(texts):
+    """Chance of a word after another, straight from the formulas of modified Kneser-Ney smoothing."""
+    pairs = Counter()
+    for words in texts:
+        pairs.update(zip(["", *words], [*words, ""]))
+    alone = Counter(word for _, word in pairs)
+
+    def discounts(counts):
+        n = [max(1, sum(value == k for value in counts.values())) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+
+    d1, d2, total = discounts(alone), discounts(pairs), sum(alone.values())
+    spare = sum(d1[min(3, n)] for n in alone.values()) / total
+
+    def chance(before, word):
+        own = (alone[word] - d1[min(3, alone[word])]) / total + spare / (len(alone) + 1)
+        after = {b: n for (a, b), n in pairs.items() if a == before}
+        if not after:
+            return own
+        n, uses = after.get(word, 0), sum(after.values())
+        return (n - d2[min(3, n)]) / uses + sum(d2[min(3, k)] for k in after.values()) / uses * own
+
+    return chance, [*alone, "never seen"]
+
+
+@pytest.mark.parametrize("frequent", [2**17, 3])
+def test_perplexity_matches_the_formulas(spark, monkeypatch, frequent):
+    chance = random.Random(12)
+    texts = [" ".join(chance.choices("abcdefghij", range(1, 11), k=chance.randint(1, 30))) for _ in range(40)]
+    model, words = _word_chances([text.split() for text in texts[:25]])
+    for before in ("", "a", "never seen"):
+        assert sum(model(before, word) for word in words) == pytest.approx(1)
+    texts += ["x y z", "a x a", texts[3], None, "", " \n"]
+    monkeypatch.setattr(quality_model, "FREQUENT", frequent)
+    table = spark.createDataFrame([(i % 44, text, "x") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    weights = quality_model.train(spark.createDataFrame([(text,) for text in [*texts[:25], None, ""]], "text string"))
+    expected = []
+    for i, text in enumerate(texts):
+        words = (text or "").split()
+        logs = [np.log(model(a, b)) for a, b in zip(["", *words], [*words, ""])]
+        expected.append((i % 44, round(float(np.exp(-np.mean(logs))), 4) if words else -1))
+    found = [(row.doc_id, -1 if row.perplexity is None else round(row.perplexity, 4)) for row in quality_model.perplexity(table, weights).collect()]
+    assert np.allclose(sorted(found), sorted(expected), atol=2e-4)
 
 
 def test_empty_tables(spark, no_docs):
