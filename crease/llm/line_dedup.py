@@ -7,9 +7,10 @@ are one interval of the suffix array with that common prefix, so the members aft
 are later copies. Doing the same from the end of the sequence covers the last lines of each
 repeat. Overlapping copies join to the maximal repeated runs, which are deleted.
 
-Shorter runs count as repeats too, unless chance explains how often they occur: the number of
-places where short runs of as many lines and words stand, times the frequencies of the run's
-words in short lines, is how often it would occur if words met at random.
+Shorter runs count as repeats too if they are many times more frequent than chance explains and
+stand in several documents. The number of places where short runs of as many lines and words
+stand, times the frequencies of the run's words in short lines, is how often a run would occur if
+words met at random. Both numbers grow alike with the table, so its size doesn't change the decision.
 
 Everything runs on DataFrame functions.
 """
@@ -23,8 +24,10 @@ from crease.llm.common import marked_rows, store
 
 #: Runs of this length never recur by chance; shorter ones are tested. Each line counts its line break.
 MIN_CHARACTERS = 60
-#: A short run is a repeat if chance makes it this frequent in less than one case in a million.
-CHANCE = 1e-6
+#: A short run is a repeat if it is this many times more frequent than words that meet at random.
+TIMES = 20
+#: Documents are dealt into 64 groups by a hash of their id; a short repeat stands in so many groups at least.
+SPREAD = 5
 #: Words, and single characters of scripts that put no space between words.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
@@ -92,22 +95,21 @@ def _short_places(docs: DataFrame, id_column: str, text_column: str, longest: in
 
 
 def _short_copies(docs: DataFrame, id_column: str, text_column: str, longest: int) -> DataFrame:
-    """(at, n_lines) of the later copies of short runs that are more frequent than by chance."""
+    """(at, n_lines) of the later copies of short runs that are far more frequent than by chance."""
     places = _short_places(docs, id_column, text_column, longest)
-    runs = places.groupBy("run", "n_lines").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    group = F.expr("shiftleft(1L, int(pmod(xxhash64(at.id), 64)))")
+    runs = places.groupBy("run", "n_lines").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.bit_count(F.bit_or(group)).alias("spread"))
     runs = store(runs.withColumn("words", F.regexp_extract_all("run", F.lit(_WORD), F.lit(0))), "short-runs")
     words = runs.where("n_lines = 1").select(F.explode("words").alias("word"), "n").groupBy("word").agg(F.sum("n").alias("uses"))
     words = store(words, "short-line-words")
     all_uses = words.agg(F.sum("uses")).first()[0] or 1
     alike = runs.groupBy("n_lines", F.size("words").alias("n_words")).agg(F.sum("n").alias("alike"))
 
-    repeated = runs.where("first < last").select("run", "n_lines", "n", "first", F.size("words").alias("n_words"), F.explode_outer("words").alias("word"))
+    repeated = runs.where(F.col("spread") >= SPREAD).select("run", "n_lines", "n", "first", F.size("words").alias("n_words"), F.explode_outer("words").alias("word"))
     repeated = repeated.join(words, "word", "left").groupBy("run", "n_lines", "n", "first", "n_words")
     repeated = repeated.agg(F.sum(F.coalesce(F.log(F.col("uses") / all_uses), F.lit(0.0))).alias("log_chance"))
-    expected = F.col("alike") * F.exp("log_chance")
-    # Chernoff's bound on the chance of n or more occurrences where so many are expected.
-    log_tail = F.col("n") - expected + F.col("n") * (F.log("alike") + F.col("log_chance") - F.log("n"))
-    repeated = repeated.join(F.broadcast(alike), ["n_lines", "n_words"]).where((F.col("n") > expected) & (log_tail < F.log(F.lit(CHANCE))))
+    log_times = F.log(F.col("n") / F.col("alike")) - F.col("log_chance")
+    repeated = repeated.join(F.broadcast(alike), ["n_lines", "n_words"]).where(log_times >= F.log(F.lit(TIMES)))
     repeated = store(repeated.select("run", "n_lines", "first"), "short-repeats")
 
     # A run around a line that is a repeat by itself says nothing about its other lines.
@@ -122,7 +124,7 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Returns (id, runs): runs is an array of (line, n_lines) in order, lines counting from 0.
     A line belongs to one if it lies in a run of lines that also starts at an earlier place: in
     a document with a smaller id, or further up in the same one. Runs under min_characters
-    count if they are more frequent in docs than chance explains; blank lines alone don't. Rows whose id or text is null have no lines. Rows that repeat an id and text are one.
+    count if they stand in several documents and are far more frequent than chance explains; blank lines alone don't. Rows whose id or text is null have no lines. Rows that repeat an id and text are one.
     """
     places = _places(docs, id_column, text_column, min_characters)
     names = places.groupBy("name").agg(F.min("at").alias("first"), F.max("at").alias("last"))

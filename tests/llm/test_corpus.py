@@ -156,6 +156,24 @@ def test_short_lines_go_if_more_frequent_than_by_chance(spark):
     assert {row.doc_id: row.text for row in found.collect()} == expected
 
 
+def test_short_repeats_do_not_depend_on_the_number_of_documents(spark):
+    """Made-up dialogues: a notice that only repeats as a whole, a common phrase of common words, and chance lines."""
+    words = [*["you", "thank", "well", "no"] * 3, *(f"word{i}" for i in range(40))]
+    found = []
+    for n in (100, 5_000):
+        chance = random.Random(n)
+        rows = []
+        for i in range(n):
+            lines = [" ".join(chance.choices(words, k=chance.randint(1, 4))) for _ in range(6)]
+            lines += ["thank you"] * (chance.random() < 0.16) + ["Terms of use apply."] * (chance.random() < 0.16)
+            rows.append((i, "\n".join(lines)))
+        left = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        before, after = (Counter(line for text in texts for line in text.split("\n")) for texts in ((text for _, text in rows), (row.text for row in left)))
+        found.append({line for line in before if after[line] < before[line]})
+        assert after["Terms of use apply."] == 1
+    assert found == [{"Terms of use apply."}] * 2
+
+
 def test_contamination_matches_all_windows(spark, docs, texts):
     def words(text):
         return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
