@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from crease.sources.scratch import new_run_folder
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Most new files in one micro-batch, so that the first one over a long feed stays bounded.
+FILES_PER_TRIGGER = 1000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A Parquet table read as a stream of new files, with the schema of what is there now.
 
     A table stored as a folder is watched as such; a table stored as a single
@@ -18,9 +24,7 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """
     path = path.rstrip("/")
     current = spark.read.parquet(path)
-    reader = spark.readStream.schema(current.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.schema(current.schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
     files = current.inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.split("/")[-1])
     if single_file:
@@ -30,8 +34,20 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def run_to_completion(writer, checkpoint: str) -> None:
-    """Start a stream writer, process everything available now, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Start a stream writer, process everything available now, and stop.
+
+    State is kept on the executors' disks, not in their memory, unless the session names a state
+    store of its own. A restarted query goes on with the store that it began with.
+    """
+    spark = SparkSession.active()
+    own_choice = spark.conf.get(_STATE_STORE, None)
+    if not own_choice:
+        spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if not own_choice:
+            spark.conf.unset(_STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
