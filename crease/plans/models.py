@@ -208,7 +208,11 @@ CLUSTER_ITERATIONS = 1000
 
 
 def career_profiles(w: Warehouse) -> DataFrame:
-    """Per player: career batting and bowling figures as rates per match played."""
+    """Per player: career batting and bowling figures as rates per match played.
+
+    A rate per ball is that of all players together for one who never faced (or bowled) a ball, so
+    that having no record counts neither for nor against them.
+    """
     stats = w.player_stats.filter(F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
     careers = stats.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("matches"),
@@ -220,15 +224,26 @@ def career_profiles(w: Warehouse) -> DataFrame:
         F.sum("runs_given").alias("runs_given"),
         F.sum("wickets").alias("wickets"),
     )
+    totals = careers.agg(*(F.sum(c).alias(c) for c in ("runs", "fours", "sixes", "balls_faced", "runs_given", "balls_bowled")))
+
+    def per_ball(count, balls: str):
+        return F.coalesce(F.try_divide(count, F.col(balls)), F.lit(0.0))
+
+    usual = totals.select(
+        per_ball(F.col("runs"), "balls_faced").alias("_runs"),
+        per_ball(F.col("fours") + F.col("sixes"), "balls_faced").alias("_boundaries"),
+        per_ball(F.col("runs_given"), "balls_bowled").alias("_conceded"),
+    )
+
     def per_match(c: str):
         return (F.col(c) / F.col("matches")).alias(f"{c}_per_match")
 
-    return careers.select(
+    return careers.join(F.broadcast(usual)).select(
         "player_id", "matches",
         per_match("runs"), per_match("balls_faced"), per_match("balls_bowled"), per_match("wickets"),
-        F.when(F.col("balls_faced") > 0, F.col("runs") / F.col("balls_faced")).otherwise(0.0).alias("runs_per_ball"),
-        F.when(F.col("balls_faced") > 0, (F.col("fours") + F.col("sixes")) / F.col("balls_faced")).otherwise(0.0).alias("boundaries_per_ball"),
-        F.when(F.col("balls_bowled") > 0, F.col("runs_given") / F.col("balls_bowled")).otherwise(0.0).alias("conceded_per_ball"),
+        F.coalesce(F.try_divide("runs", "balls_faced"), "_runs").alias("runs_per_ball"),
+        F.coalesce(F.try_divide(F.col("fours") + F.col("sixes"), "balls_faced"), "_boundaries").alias("boundaries_per_ball"),
+        F.coalesce(F.try_divide("runs_given", "balls_bowled"), "_conceded").alias("conceded_per_ball"),
     )
 
 
@@ -245,7 +260,9 @@ def player_role_clusters(w: Warehouse, k: int = ROLE_CLUSTERS, seed: int = 7) ->
     centre is 'batting', a bowling-heavy one 'bowling', a centre high in both
     'all-round', and one low in both 'occasional'. Clusters that don't settle are an error.
     """
-    profiles = career_profiles(w)
+    stored = new_run_folder(w.spark, "career-profiles")
+    career_profiles(w).write.parquet(stored)
+    profiles = w.spark.read.parquet(stored)
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=CLUSTER_ITERATIONS)

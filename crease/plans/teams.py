@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.keys import dense_ids
-from crease.plans.warehouse import NON_WICKET_TYPES, WAREHOUSE_TABLES_SQL, Warehouse
+from crease.operators.rows import distinct_rows
+from crease.plans.warehouse import NON_WICKET_TYPES, WAREHOUSE_TABLES_SQL, Warehouse, build_deliveries
+
+#: Overs of an innings that isn't cut short, and the wickets that end it.
+FULL_OVERS, ALL_OUT = 50, 10
 
 
 def _is_wicket():
@@ -151,39 +155,41 @@ def standings_from_results(w: Warehouse) -> DataFrame:
     return ranked.select("ranking", "team", "matches", "won", "lost", "no_results", "points")
 
 
-def net_run_rate(w: Warehouse) -> DataFrame:
+def net_run_rate(w: Warehouse, full_overs: int = FULL_OVERS) -> DataFrame:
     """Each team's net run rate recomputed from ball-by-ball data, beside the reported one.
 
-    Overs count legal deliveries (no wide and no no-ball) six to an over; runs
-    include extras. The rate is runs per over scored minus runs per over
-    conceded, over all of a team's deliveries, to three decimals. The
-    reported figure is the largest among the team's distinct standings rows.
+    The rate is runs per over scored minus runs per over conceded, extras included, to three
+    decimals. Only group matches with a winner count, as in the points table, and resent rows
+    count once. An innings is charged its legal deliveries (no wide and no no-ball), six to an
+    over, but all of its full_overs if the side was all out. The reported figure is the largest
+    among the team's distinct standings rows.
     """
-    legal = ((F.col("wides") == 0) & (F.col("noballs") == 0)).cast("int")
-    sides = w.deliveries.select(
+    legal = (F.col("wides") == 0) & (F.col("noballs") == 0)
+    balls = build_deliveries(distinct_rows(w.raw.deliveries), w.match_ids).filter(F.col("match_id").isNotNull())
+    innings = balls.groupBy("match_id", "innings", "batting_team", "bowling_team").agg(
+        F.sum(_runs()).alias("runs"), F.count_if(legal).alias("legal"), F.count_if(_is_wicket()).alias("wickets")
+    )
+    counted = w.matches.filter((F.col("match_type") == "Group") & F.col("winner").isNotNull()).select("match_id")
+    innings = innings.join(counted, "match_id", "left_semi")
+    charged = F.when(F.col("wickets") >= ALL_OUT, F.greatest("legal", F.lit(6 * full_overs))).otherwise(F.col("legal"))
+    none = F.lit(0).cast("bigint")
+    sides = innings.withColumn("charged", charged).select(
         F.inline(
             F.array(
-                F.struct(F.col("batting_team").alias("team"), _runs().alias("rf"), legal.alias("bf"), F.lit(0).alias("ra"), F.lit(0).alias("bb")),
-                F.struct(F.col("bowling_team").alias("team"), F.lit(0).alias("rf"), F.lit(0).alias("bf"), _runs().alias("ra"), legal.alias("bb")),
+                F.struct(F.col("batting_team").alias("team"), F.col("runs").alias("rf"), F.col("charged").alias("bf"), none.alias("ra"), none.alias("bb")),
+                F.struct(F.col("bowling_team").alias("team"), none.alias("rf"), none.alias("bf"), F.col("runs").alias("ra"), F.col("charged").alias("bb")),
             )
         )
     ).filter(F.col("team").isNotNull())
     totals = sides.groupBy("team").agg(
         F.sum("rf").cast("bigint").alias("runs_for"),
-        F.sum("bf").cast("bigint").alias("legal_balls_faced"),
+        F.sum("bf").cast("bigint").alias("balls_for"),
         F.sum("ra").cast("bigint").alias("runs_against"),
-        F.sum("bb").cast("bigint").alias("legal_balls_bowled"),
-    )
-    rate_for = F.col("runs_for") / (F.col("legal_balls_faced") / 6)
-    rate_against = F.col("runs_against") / (F.col("legal_balls_bowled") / 6)
-    computed = totals.withColumn(
-        "computed_nrr",
-        F.round(
-            F.when(F.col("legal_balls_faced") > 0, rate_for).otherwise(0.0)
-            - F.when(F.col("legal_balls_bowled") > 0, rate_against).otherwise(0.0),
-            3,
-        ),
+        F.sum("bb").cast("bigint").alias("balls_against"),
     )
+    rate_for = F.when(F.col("balls_for") > 0, 6 * F.col("runs_for") / F.col("balls_for")).otherwise(0.0)
+    rate_against = F.when(F.col("balls_against") > 0, 6 * F.col("runs_against") / F.col("balls_against")).otherwise(0.0)
+    computed = totals.withColumn("computed_nrr", F.round(rate_for - rate_against, 3))
     reported = (
         w.typed_standings.filter(F.col("team").isNotNull())
         .groupBy("team")

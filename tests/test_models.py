@@ -103,22 +103,42 @@ def test_role_clusters_cover_every_profiled_player(spark, odd_root):
     assert again == first
 
 
-def test_net_run_rate_matches_a_brute_force(spark, odd_root):
+def test_players_without_a_record_have_the_usual_rate(spark, small_root):
+    w = Warehouse.from_parquet(spark, small_root)
+    players = models.career_profiles(w).toPandas()
+    bowled = players[players.balls_bowled_per_match > 0]
+    usual = (bowled.conceded_per_ball * bowled.balls_bowled_per_match * bowled.matches).sum() / (bowled.balls_bowled_per_match * bowled.matches).sum()
+    others = players[players.balls_bowled_per_match == 0].conceded_per_ball
+    assert len(others) and (others - usual).abs().max() < 1e-9
+
+
+@pytest.mark.parametrize("all_out", [10, 6])
+def test_net_run_rate_matches_a_brute_force(spark, small_root, monkeypatch, all_out):
+    """Few sides of the small tables lose ten wickets, so fewer also count as all out here."""
     from crease.plans import teams
+    from crease.plans.warehouse import build_deliveries
 
-    w = Warehouse.from_parquet(spark, odd_root)
+    monkeypatch.setattr(teams, "ALL_OUT", all_out)
+    w = Warehouse.from_parquet(spark, small_root)
     got = {r["team"]: r for r in teams.net_run_rate(w).collect()}
-    d = w.deliveries.select("batting_team", "bowling_team", "runs_off_bat", "extras", "wides", "noballs").toPandas()
-    d["runs"] = d.runs_off_bat + d.extras
-    d["legal"] = ((d.wides == 0) & (d.noballs == 0)).astype(int)
-    teams_seen = set(d.batting_team) | set(d.bowling_team)
-    assert set(got) == teams_seen
-    for team in teams_seen:
-        bat, bowl = d[d.batting_team == team], d[d.bowling_team == team]
-        rate_for = bat.runs.sum() / (bat.legal.sum() / 6) if bat.legal.sum() else 0.0
-        rate_against = bowl.runs.sum() / (bowl.legal.sum() / 6) if bowl.legal.sum() else 0.0
-        assert abs(got[team]["computed_nrr"] - round(rate_for - rate_against, 3)) < 1e-9
-        assert got[team]["runs_for"] == bat.runs.sum() and got[team]["runs_against"] == bowl.runs.sum()
+    counted = {r.match_id for r in w.matches.collect() if r.match_type == "Group" and r.winner is not None}
+    totals = {}
+    for r in build_deliveries(w.raw.deliveries.distinct(), w.match_ids).collect():
+        if r.match_id in counted:
+            innings = totals.setdefault((r.match_id, r.innings, r.batting_team, r.bowling_team), [0, 0, 0])
+            innings[0] += r.runs_off_bat + r.extras
+            innings[1] += r.wides == 0 and r.noballs == 0
+            innings[2] += r.wicket_type not in ("N/A", "retired hurt")
+    expected = {}
+    for (_, _, batting, bowling), (runs, legal, wickets) in totals.items():
+        balls = max(legal, 300) if wickets >= all_out else legal
+        for team, at in ((batting, 0), (bowling, 2)):
+            sums = expected.setdefault(team, [0, 0, 0, 0])
+            sums[at] += runs
+            sums[at + 1] += balls
+    assert {t: [r.runs_for, r.balls_for, r.runs_against, r.balls_against] for t, r in got.items()} == expected
+    for team, (rf, bf, ra, bb) in expected.items():
+        assert abs(got[team].computed_nrr - ((6 * rf / bf if bf else 0) - (6 * ra / bb if bb else 0))) < 6e-4
 
 
 def test_unsettled_role_clusters_are_an_error(spark, small_root, monkeypatch):
