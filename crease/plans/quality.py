@@ -2,8 +2,7 @@
 
 The checks read the raw tables exactly as delivered (no cleaning), except
 where they test the warehouse itself (row counts, the column-count rule,
-run conservation). Whole-row comparisons group on every column, which
-treats NULL as equal to NULL and combines identical copies map-side.
+run conservation). Whole-row comparisons treat NULL as equal to NULL.
 """
 
 from __future__ import annotations
@@ -102,7 +101,7 @@ def _group_stage_results(matches_raw: DataFrame) -> DataFrame:
 
 def standings_reconciliation(standings_raw: DataFrame, matches_raw: DataFrame) -> DataFrame:
     """Reported points-table records beside those recomputed from group-stage headers."""
-    reported = distinct_rows(standings_raw).select(
+    reported = standings_raw.distinct().select(
         "team",
         F.col("matches").cast("bigint").alias("reported_matches"),
         F.col("won").cast("bigint").alias("reported_won"),
