@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crease.operators.rows import distinct_rows
 from crease.sources.raw import read_parquet_table
 from crease.sources.scratch import new_run_folder
 
@@ -24,7 +25,7 @@ def chase_states(deliveries_raw: DataFrame) -> DataFrame:
     innings' runs. States with the target already reached are left out. Resent rows count once.
     Deliveries are summed by over before any ordering, so a match has a hundred rows at most there.
     """
-    balls = deliveries_raw.filter(F.col("match_id").isNotNull() & F.col("innings").isin(1, 2)).distinct()
+    balls = distinct_rows(deliveries_raw.filter(F.col("match_id").isNotNull() & F.col("innings").isin(1, 2)))
     wicket = F.col("wicket_type").isNotNull() & ~F.col("wicket_type").isin("", "retired hurt")
     overs = balls.groupBy("match_id", "innings", F.floor("ball").cast("int").alias("over")).agg(
         F.sum(F.col("runs_off_bat") + F.col("extras")).alias("runs"), F.count_if(wicket).alias("wickets")
