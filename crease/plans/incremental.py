@@ -5,9 +5,9 @@ whether a player batted or bowled, so a match's figures over all deliveries
 received so far are the merge of per-batch partial figures. The store keeps,
 on shared storage:
 
-* ``figures/seq=N``: batch N's partial figures per (match_id, player_name),
-  with batted/bowled flags and the player's smallest team. Non-strikers are
-  in it without figures, as they count as players too;
+* ``figures/seq=N``: batch N's partial figures per (match_id, player_name, team),
+  with batted/bowled flags. Non-strikers are in it without figures, as they
+  count as players too;
 * ``snapshot`` and ``snapshot_batches``, in a compacted store only: the merged
   figures of many batches, and the numbers of these batches.
 
@@ -39,6 +39,7 @@ from crease.plans.warehouse import (
     Warehouse,
     build_deliveries,
     figures_by_side,
+    smallest_team,
 )
 from crease.sources.raw import read_parquet_table, try_read
 from crease.sources.scratch import new_run_folder
@@ -59,7 +60,7 @@ def utc_day(timestamp: str = "recorded_at"):
 
 
 def partial_figures(clean_deliveries: DataFrame) -> DataFrame:
-    """Batting and bowling figures per (seq, match_id, player_name, side) of one or more batches."""
+    """Batting and bowling figures per (seq, match_id, player_name, side, team) of one or more batches."""
     return figures_by_side(clean_deliveries, by=("seq",), with_partners=True).select(
         "seq", "match_id", "player_name", "side",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _MEASURES],
@@ -147,8 +148,7 @@ class MatchStatsStore:
     def players(self) -> DataFrame:
         """The players dimension over every name received so far."""
         names = self._partials().filter(F.col("player_name").isNotNull())
-        per_name = names.groupBy("player_name").agg(F.min("team").alias("team"))
-        return dense_ids(per_name, ["player_name"], "player_id").select(*schemas.PLAYERS_COLUMNS)
+        return dense_ids(smallest_team(names), ["player_name"], "player_id").select(*schemas.PLAYERS_COLUMNS)
 
     def compact(self, root: str) -> MatchStatsStore:
         """Fold every applied batch into one snapshot in the new store folder ``root``; returns that store.

@@ -262,17 +262,24 @@ def player_appearances(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     )
 
 
+def smallest_team(appearances: DataFrame) -> DataFrame:
+    """Every name with the smallest of its teams by code point.
+
+    Spark sorts all rows of a task to take the least of a text. Pairs of name and team are
+    made distinct before, which takes no sort and leaves few of them. The repartition keeps
+    the optimizer from folding both steps into one.
+    """
+    pairs = appearances.select("player_name", "team").distinct().repartition("player_name")
+    return pairs.groupBy("player_name").agg(F.min("team").alias("team"))
+
+
 def build_players(deliveries: DataFrame) -> DataFrame:
     """The players dimension: every name that batted, stood at the other end or bowled.
 
     NULL names are dropped ('' is a name). A name under several teams keeps
     the smallest team by code point. Ids run 1..N in binary name order.
     """
-    names = (
-        drop_null_keys(player_appearances(deliveries), ["player_name"])
-        .groupBy("player_name")
-        .agg(F.min("team").alias("team"))
-    )
+    names = smallest_team(drop_null_keys(player_appearances(deliveries), ["player_name"]))
     return dense_ids(names, ["player_name"], "player_id").select(*schemas.PLAYERS_COLUMNS)
 
 
@@ -324,8 +331,8 @@ def figures_by_side(
     columns (a batch number, for instance). Measures of the missing side are
     NULL; ``batted`` and ``bowled`` say which sides occurred.
 
-    ``with_partners`` also enters each non-striker, without figures, and adds
-    ``team``, the smallest team the name appeared for.
+    ``with_partners`` also enters each non-striker, without figures, and keeps
+    the figures for each ``team`` apart.
     """
     people = [
         F.struct(F.col("striker").alias("player_name"), F.lit(True).alias("_bat"), F.col("batting_team").alias("_team")),
@@ -343,8 +350,8 @@ def figures_by_side(
         .when(bowl, F.lit("bowl"))
         .otherwise(F.lit("partner"))
     )
-    team = [F.min("_team").alias("team")] if with_partners else []
-    return entries.groupBy(*by, "match_id", "player_name", side.alias("side")).agg(
+    team = [F.col("_team").alias("team")] if with_partners else []
+    return entries.groupBy(*by, "match_id", "player_name", side.alias("side"), *team).agg(
         F.sum(F.when(bat, runs)).cast("bigint").alias("runs_scored"),
         F.count_if(bat & keyed).alias("balls_faced"),
         F.count_if(bat & (runs == 4)).alias("fours"),
@@ -355,7 +362,6 @@ def figures_by_side(
         F.count_if(bowl & F.col("wicket_type").isin(*wicket_types)).alias("wickets"),
         F.max(bat).alias("batted"),
         F.max(bowl).alias("bowled"),
-        *team,
     )
 
 

@@ -26,3 +26,14 @@ def test_rows_without_a_copy_are_not_shuffled(spark):
     plan = rows.distinct_rows(spark.range(1000).withColumn("text", wh.F.lit("wide")))._jdf.queryExecution().executedPlan()
     single = plan.toString().split("Union")[1].split("HashAggregate")[0]
     assert "LeftAnti" in single and "Exchange hashpartitioning" not in single
+
+
+def test_deliveries_are_not_sorted_for_the_players_teams(spark, small_root):
+    """The step next to the scan, which sees all deliveries, aggregates by hash."""
+    appearances = wh.player_appearances(spark.read.parquet(f"{small_root}/deliveries_raw.parquet"))
+    plan = wh.smallest_team(appearances)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Aggregate(" in line or "Sort [" in line]
+    assert "HashAggregate" in steps[-1]
+    least = {r["player_name"]: r["team"] for r in wh.smallest_team(appearances).collect()}
+    for r in appearances.select("player_name", "team").distinct().collect():
+        assert least[r["player_name"]] <= r["team"]
