@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators.rows import distinct_rows
 from crease.sources.raw import read_parquet_table
-from crease.streaming.feeds import epoch_writer, latest_per_key, parquet_stream, run_folders, run_to_completion
+from crease.streaming.feeds import (
+    epoch_writer,
+    latest_per_key,
+    parquet_stream,
+    run_folders,
+    run_to_completion,
+    without_resends,
+)
 
 _KEYS = ["match_id", "innings"]
 
 
-def innings_scoreboard(deliveries: DataFrame) -> DataFrame:
+def score_innings(deliveries: DataFrame) -> DataFrame:
     """Per (match_id, innings): runs with extras, wickets, deliveries and the latest record time.
 
-    Works on a stream or a table. An identical resend counts once. There is
-    deliberately no watermark: late rows count whatever their delay, so the
-    de-duplication state grows with the feed (use a disk-backed state store
-    such as RocksDB for long-running feeds).
+    Works on a stream or a table without resent rows. There is deliberately no watermark:
+    late rows count whatever their delay. The state has one row per innings.
     """
     wicket = F.col("wicket_type").isNotNull() & ~F.col("wicket_type").isin("", "retired hurt")
     return (
         deliveries.filter(F.col("match_id").isNotNull())
-        .dropDuplicates()
         .groupBy(*_KEYS)
         .agg(
             F.sum(F.col("runs_off_bat") + F.col("extras")).cast("bigint").alias("runs"),
@@ -33,9 +38,15 @@ def innings_scoreboard(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def innings_scoreboard(deliveries: DataFrame) -> DataFrame:
+    """The score of every innings of a table of deliveries, in which an identical resend counts once."""
+    return score_innings(distinct_rows(deliveries))
+
+
 def start_scoreboard(deliveries_stream: DataFrame, out: str, checkpoint: str) -> None:
     """Run the scoreboard over everything available; each epoch's changed innings go to ``out``."""
-    writer = innings_scoreboard(deliveries_stream).writeStream.outputMode("update").foreachBatch(epoch_writer(out))
+    scores = score_innings(without_resends(deliveries_stream, checkpoint))
+    writer = scores.writeStream.outputMode("update").foreachBatch(epoch_writer(out))
     run_to_completion(writer, checkpoint)
 
 
