@@ -5,22 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans.warehouse import RawTables, Warehouse, build_deliveries
-from crease.streaming.feeds import parquet_stream, run_folders, run_to_completion
+from crease.streaming.feeds import parquet_stream, run_folders, run_to_completion, without_resends
 
 
-def clean_delivery_stream(deliveries_stream: DataFrame, match_ids: DataFrame) -> DataFrame:
-    """Drop identical resends (state kept in the checkpoint, so also across restarts), then clean and re-key.
+def start_clean_deliveries(deliveries_stream: DataFrame, match_ids: DataFrame, out: str, checkpoint: str) -> None:
+    """Append cleaned deliveries to the Parquet table at ``out`` (exactly once through the file sink).
 
-    The match-key lookup is static and joined to each micro-batch (a
-    stream-static join); it is small and broadcast when proven so.
+    Identical resends are dropped, also across restarts. The match-key lookup is static and
+    joined to each micro-batch (a stream-static join); it is small and broadcast when proven so.
     """
-    return build_deliveries(deliveries_stream.dropDuplicates(), match_ids)
-
-
-def start_clean_deliveries(deliveries_stream: DataFrame, match_ids: DataFrame, out: str, checkpoint: str) -> None:
-    """Append cleaned deliveries to the Parquet table at ``out`` (exactly once through the file sink)."""
     writer = (
-        clean_delivery_stream(deliveries_stream, match_ids)
+        build_deliveries(without_resends(deliveries_stream, checkpoint), match_ids)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", out)
