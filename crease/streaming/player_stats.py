@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans.incremental import MatchStatsStore
 from crease.plans.warehouse import RawTables
-from crease.streaming.feeds import parquet_stream, run_folders, run_to_completion
+from crease.streaming.feeds import parquet_stream, run_folders, run_to_completion, without_resends
 
 
 def start_player_stats(deliveries_stream: DataFrame, store: MatchStatsStore, checkpoint: str) -> None:
-    """Merge each micro-batch of new (de-duplicated) deliveries into ``store``.
+    """Merge each micro-batch of new deliveries, without identical resends, into ``store``.
 
     The epoch number is the batch number, so a micro-batch retried after a
     failure rewrites the same store partitions instead of adding to them.
     """
-    writer = deliveries_stream.dropDuplicates().writeStream.foreachBatch(
+    writer = without_resends(deliveries_stream, checkpoint).writeStream.foreachBatch(
         lambda batch, epoch: store.apply(int(epoch), batch)
     )
     run_to_completion(writer, checkpoint)

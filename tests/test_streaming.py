@@ -141,3 +141,16 @@ def test_a_batch_starts_once_though_the_job_stops_after_the_start(spark, scratch
     arrival.start_arrival_trigger(feeds.parquet_stream(spark, watched), out, ckpt, started.append, on_resume=resumed.append)
     assert started == resumed == ["raw/b1/"]
     assert arrival.read_fired(spark, out).count() == 1
+
+
+def test_streams_keep_no_state_of_resent_rows(spark, small_root, scratch_dir):
+    """What came before is a Parquet table; only the scores of innings are kept as state."""
+    static = RawTables.from_parquet(spark, small_root)
+    feed = os.path.join(small_root, "deliveries_raw.parquet")
+    board, clean, stats = (os.path.join(scratch_dir, name) for name in ("board", "clean", "stats"))
+    scoreboard.start_scoreboard(feeds.parquet_stream(spark, feed), f"{board}-out", board)
+    deliveries.start_clean_deliveries(feeds.parquet_stream(spark, feed), wh.Warehouse(static).match_ids, f"{clean}-out", clean)
+    player_stats.start_player_stats(feeds.parquet_stream(spark, feed), incremental.MatchStatsStore(f"{stats}-out", static), stats)
+    operators = [r["operatorName"] for r in spark.read.format("state-metadata").load(board).collect()]
+    assert set(operators) == {"stateStoreSave"}
+    assert not os.path.exists(f"{clean}/state") and not os.path.exists(f"{stats}/state")
