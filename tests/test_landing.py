@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, spark_rows
 from crease.plans import jobs, landing
 from crease.plans.warehouse import RawTables, Warehouse
-from crease.sources.raw import landed_csv_options, read_csv_text
+from crease.sources.raw import escape_text, landed_csv_options, read_csv_text, unescape_text
 
 
 def _write(root, path, text):
@@ -73,6 +73,16 @@ def test_a_csv_value_may_hold_any_line_break(spark, scratch_dir, mark):
     assert {tuple(r) for r in read_csv_text(spark, path, keep_exact=False).collect()} == {("1", f"one{mark}two"), ("2", "three")}
 
 
+def test_only_texts_that_hold_a_mark_are_rewritten(spark):
+    """Made-up texts with backslashes and line breaks; all others are passed on as they are."""
+    df = spark.createDataFrame([("a\\b\n\r\\n",), ("plain",), ("",), (None,)], "name string")
+    escaped = escape_text(df)
+    assert [r["name"] for r in escaped.collect()] == ["a\\\\b\\n\\r\\\\n", "plain", "", None]
+    assert spark_rows(unescape_text(escaped)) == spark_rows(df)
+    plan = escaped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN") < plan.index("Contains(name") < plan.index("replace(") < plan.index("ELSE name")
+
+
 def test_inventory_of_a_real_folder(spark, scratch_dir):
     full, empty = ["points_table.csv", "deliveries.csv", "stadiums.json", "deep/er/notes #1 %.txt"], ["matches.csv", "_SUCCESS", ".b", "deep/B"]
     for name in full:
