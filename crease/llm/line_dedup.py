@@ -10,7 +10,7 @@ repeat. Overlapping copies join to the maximal repeated runs, which are deleted.
 Shorter runs count as repeats too if they are many times more frequent than chance explains and
 stand in several documents. The number of places where short runs of as many lines and words
 stand, times the frequencies of the run's words in short lines, is how often a run would occur if
-words met at random. Both numbers grow alike with the table, so its size doesn't change the decision.
+words met at random. A line's words count with their frequency in lines of as many words if it is higher. Both numbers grow alike with the table, so its size doesn't change the decision.
 
 Everything runs on DataFrame functions.
 """
@@ -100,14 +100,21 @@ def _short_copies(docs: DataFrame, id_column: str, text_column: str, longest: in
     group = F.expr("shiftleft(1L, int(pmod(xxhash64(at.id), 64)))")
     runs = places.groupBy("run", "n_lines").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.bit_count(F.bit_or(group)).alias("spread"))
     runs = store(runs.withColumn("words", F.regexp_extract_all("run", F.lit(_WORD), F.lit(0))), "short-runs")
-    words = runs.where("n_lines = 1").select(F.explode("words").alias("word"), "n").groupBy("word").agg(F.sum("n").alias("uses"))
+    words = runs.where("n_lines = 1").select(F.explode("words").alias("word"), F.size("words").alias("n_words"), "n")
+    words = words.groupBy("word", "n_words").agg(F.sum("n").alias("uses")).groupBy("word")
+    words = words.agg(F.sum("uses").alias("uses"), F.map_from_entries(F.collect_list(F.struct("n_words", "uses"))).alias("uses_alike"))
     words = store(words, "short-line-words")
     all_uses = words.agg(F.sum("uses")).first()[0] or 1
     alike = runs.groupBy("n_lines", F.size("words").alias("n_words")).agg(F.sum("n").alias("alike"))
 
-    repeated = runs.where(F.col("spread") >= SPREAD).select("run", "n_lines", "n", "first", F.size("words").alias("n_words"), F.explode_outer("words").alias("word"))
-    repeated = repeated.join(words, "word", "left").groupBy("run", "n_lines", "n", "first", "n_words")
-    repeated = repeated.agg(F.sum(F.coalesce(F.log(F.col("uses") / all_uses), F.lit(0.0))).alias("log_chance"))
+    repeated = runs.where(F.col("spread") >= SPREAD).select("run", "n_lines", "n", "first", F.size("words").alias("n_words"), F.explode(F.split("run", "\n")).alias("line"))
+    repeated = repeated.withColumn("line", F.regexp_extract_all("line", F.lit(_WORD), F.lit(0))).withColumn("in_line", F.size("line"))
+    repeated = repeated.withColumn("word", F.explode_outer("line")).drop("line").join(words, "word", "left")
+    # "thank you" isn't made of words met at random: lines of two words hold them more often than others do.
+    all_alike = alike.where("n_lines = 1 AND n_words > 1").select(F.col("n_words").alias("in_line"), (F.col("alike") * F.col("n_words")).alias("all_alike"))
+    repeated = repeated.join(F.broadcast(all_alike), "in_line", "left")
+    share = F.greatest(F.col("uses") / all_uses, F.try_element_at("uses_alike", "in_line") / F.col("all_alike"))
+    repeated = repeated.groupBy("run", "n_lines", "n", "first", "n_words").agg(F.sum(F.coalesce(F.log(share), F.lit(0.0))).alias("log_chance"))
     log_times = F.log(F.col("n") / F.col("alike")) - F.col("log_chance")
     repeated = repeated.join(F.broadcast(alike), ["n_lines", "n_words"]).where(log_times >= F.log(F.lit(TIMES)))
     repeated = store(repeated.select("run", "n_lines", "first"), "short-repeats")
