@@ -110,8 +110,10 @@ class WordwiseEncoder:
             words = text.replace("\n", " ").split(" ")
         elif any(space in text for space in (_ODD_SPACE[:8] if text.isascii() else _ODD_SPACE)):
             return self._encode_whole(text)
-        else:
+        elif any(gap in text for gap in ("\0", "  ", " \n", "\n ", "\n\n")):
             words = _SPACED_WORDS(text)
+        else:
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         return b"".join(map(self.known.__getitem__, words))
 
 

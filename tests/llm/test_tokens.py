@@ -24,7 +24,7 @@ def test_words_of_letters_and_marks(name):
     words += [word + chance.choice(["'s", ".'s", "!?", ",\"", "_", "...", "...."]) for word in ("Été", "it", "x", "NATION") for _ in range(9)]
     encoder, whole = tokens.WordwiseEncoder(tokens.tokenizer_file(name)), Tokenizer.from_str(tokens.tokenizer_file(name))
     for i in range(0, len(words), 50):
-        text = chance.choice([" ", "\n", "  "]).join(words[i : i + 50])
+        text = chance.choice(["", " ", "\n", "\0"]) + chance.choice([" ", "\n", "  ", "\0 "]).join(words[i : i + 50]) + chance.choice(["", " ", "\n"])
         assert encoder.encode(text) == _ids(whole, text), text
 
 
